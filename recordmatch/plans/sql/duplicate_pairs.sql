@@ -1,0 +1,27 @@
+-- Exact near-duplicate contact pairs by brute force: distinct character
+-- bigrams of the cleaned four-field text, Jaccard distance strictly below 0.1.
+WITH recs AS (
+    SELECT DISTINCT ON (client_id) client_id, client_name, address, email, phone_number
+    FROM contacts
+),
+txt AS (
+    SELECT client_id AS id,
+           lower(regexp_replace(concat_ws('', client_name, address, email, phone_number),
+                                '[^A-Za-z0-9_]', '', 'g')) AS t
+    FROM recs
+),
+sh AS (
+    SELECT DISTINCT id, substr(t, i::INTEGER, 2) AS g
+    FROM txt, range(1, length(t)) AS r(i)
+),
+sizes AS (SELECT id, count(*) AS n FROM sh GROUP BY id),
+common AS (
+    SELECT a.id AS id_a, b.id AS id_b, count(*) AS i
+    FROM sh a JOIN sh b ON a.g = b.g AND a.id <> b.id
+    GROUP BY 1, 2
+)
+SELECT c.id_a, c.id_b, 1 - c.i::DOUBLE / (sa.n + sb.n - c.i)::DOUBLE AS text_distance
+FROM common c
+JOIN sizes sa ON sa.id = c.id_a
+JOIN sizes sb ON sb.id = c.id_b
+WHERE 1 - c.i::DOUBLE / (sa.n + sb.n - c.i)::DOUBLE < 0.1
