@@ -104,5 +104,10 @@ def spaced_ngrams(tokens: str | Column, n: int = 2) -> Column:
 
 
 def shingles(text: str | Column, n: int = 2) -> Column:
+    """The set of distinct ``n``-character shingles, in order of first occurrence."""
+    return F.array_distinct(char_ngrams(text, n))
+
+
+def sorted_shingles(text: str | Column, n: int = 2) -> Column:
     """The set of distinct ``n``-character shingles, sorted by code point."""
-    return F.array_sort(F.array_distinct(char_ngrams(text, n)))
+    return F.sort_array(F.array_distinct(char_ngrams(text, n)))

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint directory, taking it from ``spark.checkpoint.dir``.
+    """Return the session's checkpoint directory, setting it if needed.
 
-    The directory must be shared storage on a cluster, so it is never
-    invented here: a session without one is an error.
+    Taken from ``spark.checkpoint.dir``; a session without one falls back to
+    a folder inside ``spark.sql.warehouse.dir``, the storage the cluster
+    already shares for tables. Never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,7 +32,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

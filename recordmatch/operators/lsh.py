@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Work on about this many (shingle, hash function) cells at a time, to keep
-# task memory bounded for very long texts.
-_CELLS_PER_BLOCK = 1 << 22
+# Work on about this many (shingle, hash function) cells at a time: small
+# enough to stay in CPU cache, and bounded however long a text is.
+_CELLS_PER_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def _hash_kernel(num_hashes: int, seed: int, spec: BandSpec | None):
         mult = rng.integers(1, 2**63, size=rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def min_hashes(x: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        # Per-list minimum of (a*x + b) >> 32 (multiply-shift hashing); every
+        # Per-list minimum of a*x + b mod 2**64 (multiply-add hashing); every
         # list is non-empty. Lists are taken in chunks that fit the cell budget.
         n_lists = len(offsets) - 1
         out = np.empty((len(a), n_lists), dtype=np.uint64)
@@ -102,7 +102,8 @@ def _hash_kernel(num_hashes: int, seed: int, spec: BandSpec | None):
                 per_block = max(1, cells_per_block // max(1, len(xs)))
                 for h0 in range(0, len(a), per_block):
                     h1 = min(len(a), h0 + per_block)
-                    cells = (a[h0:h1, None] * xs[None, :] + b[h0:h1, None]) >> np.uint64(32)
+                    cells = np.multiply(a[h0:h1, None], xs[None, :])
+                    cells += b[h0:h1, None]
                     out[h0:h1, l0:l1] = np.minimum.reduceat(cells, starts, axis=1)
                 l0 = l1
         return out
@@ -122,13 +123,16 @@ def _hash_kernel(num_hashes: int, seed: int, spec: BandSpec | None):
     return kernel
 
 
-def _arrow_hash_batches(id_col: str, hash_col: str, out_col: str, num_hashes: int, seed: int, spec: BandSpec | None):
+def _arrow_hash_batches(
+    id_col: str, hash_col: str, out_col: str, num_hashes: int, seed: int, spec: BandSpec | None, carry: tuple = ()
+):
     kernel = _hash_kernel(num_hashes, seed, spec)
 
     def run(batches):
         for batch in batches:
             ids = batch.column(id_col)
             lists = batch.column(hash_col)
+            kept = [batch.column(c) for c in carry]
             if len(ids) == 0:
                 continue
             offsets = np.asarray(lists.offsets, dtype=np.int64)
@@ -139,16 +143,17 @@ def _arrow_hash_batches(id_col: str, hash_col: str, out_col: str, num_hashes: in
             flat = np.ascontiguousarray(result.T).reshape(-1).view(np.int64)
             list_offsets = pa.array(np.arange(0, (len(ids) + 1) * width, width, dtype=np.int32))
             out = pa.ListArray.from_arrays(list_offsets, pa.array(flat, type=pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, out], names=[id_col, out_col])
+            yield pa.RecordBatch.from_arrays([ids, *kept, out], names=[id_col, *carry, out_col])
 
     return run
 
 
-def _hashed(df: DataFrame, id_col: str, shingle_col: str) -> DataFrame:
-    return df.select(
+def _hashed(df: DataFrame, id_col: str, shingle_col: str, carry: tuple = ()) -> DataFrame:
+    return df.where(F.size(shingle_col) > 0).select(
         F.col(id_col),
+        *carry,
         F.transform(F.col(shingle_col), lambda s: F.xxhash64(s)).alias("_h"),
-    ).where(F.size("_h") > 0)
+    )
 
 
 def minhash_signatures(df: DataFrame, id_col: str, shingle_col: str, num_hashes: int = 128, seed: int = 1) -> DataFrame:
@@ -163,12 +168,18 @@ def minhash_signatures(df: DataFrame, id_col: str, shingle_col: str, num_hashes:
     return _hashed(df, id_col, shingle_col).mapInArrow(fn, schema)
 
 
-def band_keys(df: DataFrame, id_col: str, shingle_col: str, spec: BandSpec, seed: int = 1) -> DataFrame:
-    """One row per (record, band): ``(id, band int, band_key bigint)``.
+def band_keys(
+    df: DataFrame, id_col: str, shingle_col: str, spec: BandSpec, seed: int = 1, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per (record, band): ``(id, *carry, band int, band_key bigint)``.
 
     Records with an empty set get no band and so can never be a candidate.
+    ``carry`` names columns passed through unchanged (they must be bigint or
+    int and are declared as they are in ``df``).
     """
-    schema = f"{id_col} bigint, keys array<bigint>"
-    fn = _arrow_hash_batches(id_col, "_h", "keys", spec.num_hashes, seed, spec)
-    keyed = _hashed(df, id_col, shingle_col).mapInArrow(fn, schema)
-    return keyed.select(F.col(id_col), F.posexplode("keys").alias("band", "band_key"))
+    types = dict(df.dtypes)
+    carried = "".join(f", {c} {types[c]}" for c in carry)
+    schema = f"{id_col} bigint{carried}, keys array<bigint>"
+    fn = _arrow_hash_batches(id_col, "_h", "keys", spec.num_hashes, seed, spec, tuple(carry))
+    keyed = _hashed(df, id_col, shingle_col, tuple(carry)).mapInArrow(fn, schema)
+    return keyed.select(F.col(id_col), *carry, F.posexplode("keys").alias("band", "band_key"))

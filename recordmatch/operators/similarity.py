@@ -68,24 +68,44 @@ class TextGroups:
     reps: DataFrame
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint directory and read it back.
+
+    Used for tables that several later stages read: it cuts the lineage, so
+    a lost executor re-reads the written table instead of recomputing the
+    plan, and it keeps stages that contain Python from running twice.
+    """
+    from recordmatch.operators.graph import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def text_groups(records: DataFrame, id_col: str, text: Column, n: int = 2) -> TextGroups:
-    """Group ``records`` by match text; shingle each distinct text once."""
+    """Group ``records`` by match text; shingle each distinct text once.
+
+    The text is computed once per record; identical texts are combined
+    map-side before the shuffle, and the group id travels back to the
+    members through a join on the text.
+    """
     keyed = records.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"))
-    groups = keyed.groupBy("text").agg(F.min("id").alias("gid"), F.count(F.lit(1)).alias("group_size"))
-    reps_all = groups.select("gid", "group_size", shingles("text", n).alias("shingles")).select(
-        "gid", "group_size", F.size("shingles").alias("n_shingles"), "shingles"
+    windows = F.greatest(F.length("text") - (n - 1), F.lit(0))
+    groups = materialize(
+        keyed.groupBy("text").agg(F.min("id").alias("gid"), F.count(F.lit(1)).alias("group_size"))
+    )
+    members = materialize(
+        keyed.join(groups, "text").select("id", "gid", "group_size", windows.alias("n_windows"))
     )
-    members = keyed.join(groups, "text").select(
-        "id", "gid", "group_size", F.greatest(F.length("text") - (n - 1), F.lit(0)).alias("n_windows")
+    reps = (
+        groups.where(windows > 0)
+        .select("gid", shingles("text", n).alias("shingles"))
+        .select("gid", F.size("shingles").alias("n_shingles"), "shingles")
     )
-    reps = reps_all.where(F.col("n_shingles") > 0).select("gid", "n_shingles", "shingles")
     return TextGroups(members=members, reps=reps)
 
 
 def _keys(reps: DataFrame, spec: BandSpec, seed: int) -> DataFrame:
-    sizes = reps.select("gid", "n_shingles")
-    keys = band_keys(reps.select("gid", "shingles"), "gid", "shingles", spec, seed)
-    return keys.join(sizes, "gid")
+    return materialize(band_keys(reps, "gid", "shingles", spec, seed, carry=("n_shingles",)))
 
 
 def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec, seed: int = 1) -> DataFrame:
@@ -145,9 +165,21 @@ def expand_self_pairs(groups: TextGroups, rep_pairs: DataFrame, symmetric: bool
         F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(0.0).alias("text_distance")
     )
     pairs = cross.unionByName(within)
-    if symmetric:
-        pairs = pairs.unionByName(pairs.select(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"), "text_distance"))
-    return pairs
+    return mirror(pairs) if symmetric else pairs
+
+
+def mirror(pairs: DataFrame) -> DataFrame:
+    """Both directions of unordered pairs ``(id_a, id_b, text_distance)``,
+    generated in one pass rather than by a union that would run the plan twice."""
+    both = F.explode(
+        F.array(
+            F.struct(F.col("id_a").alias("a"), F.col("id_b").alias("b")),
+            F.struct(F.col("id_b").alias("a"), F.col("id_a").alias("b")),
+        )
+    )
+    return pairs.select(both.alias("p"), "text_distance").select(
+        F.col("p.a").alias("id_a"), F.col("p.b").alias("id_b"), "text_distance"
+    )
 
 
 def group_edges(groups: TextGroups, rep_pairs: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def cluster_summary(clusters: DataFrame) -> DataFrame:
 
 def contact_matches(spark: SparkSession, folder: str, threshold: float = THRESHOLD, mode: str = "word"):
     """Text groups and group-level pairs of the contact table."""
-    records = unique_contacts(spark, folder)
+    records = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
     return self_match(records, "client_id", list(CONTACT_FIELDS), threshold, mode=mode)
 
 

@@ -109,6 +109,16 @@ def contacts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "contacts")
 
 
-def unique_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def one_per_key(df: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """One row per key for tables whose rows with an equal key are copies.
+
+    Because repeated rows are identical in every column, a plain ``distinct``
+    over the needed columns removes them: it is a hash aggregate with
+    map-side combine, and only the named columns are read from storage.
+    """
+    return (df.select(*columns) if columns else df).distinct()
+
+
+def unique_contacts(spark: SparkSession, folder: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Contacts with one row per client_id (repeated deliveries are copies)."""
-    return contacts(spark, folder).dropDuplicates(["client_id"])
+    return one_per_key(contacts(spark, folder), columns)
