@@ -68,11 +68,14 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    two_parents = e.groupBy("u").count().where(F.col("count") > 1).limit(1).count()
-    if two_parents:
-        return False
-    sources = e.select(F.col("u").alias("v")).distinct()
-    return e.join(sources, "v", "left_semi").limit(1).count() == 0
+    """True when no vertex points at two others and no pointed-at vertex
+    points anywhere: one aggregation over both ends of every edge."""
+    ends = e.select(F.col("u").alias("x"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        e.select(F.col("v").alias("x"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    per_vertex = ends.groupBy("x").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    bad = per_vertex.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("into") > 0)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(

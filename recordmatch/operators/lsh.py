@@ -43,26 +43,46 @@ class BandSpec:
         return 1.0 - (1.0 - similarity**self.rows) ** self.bands
 
 
-def band_spec_for(threshold: float, miss_rate: float = 1e-5, max_rows: int = 12) -> BandSpec:
+def band_spec_for(
+    threshold: float, miss_rate: float = 1e-5, max_rows: int = 12, rows: int | None = None
+) -> BandSpec:
     """Choose bands and rows so a pair just inside ``threshold`` is missed
     with probability at most ``miss_rate``.
 
     ``threshold`` is a Jaccard *distance*; pairs below it have similarity
-    above ``s0 = 1 - threshold``. Rows are set so that ``s0**rows`` is about
-    0.35, which keeps unrelated pairs (similarity far below ``s0``) unlikely
-    to collide, then bands are the fewest that reach the miss rate.
+    above ``s0 = 1 - threshold``. Unless ``rows`` is given, rows are set so
+    that ``s0**rows`` is about 0.35, which keeps unrelated pairs (similarity
+    far below ``s0``) unlikely to collide; bands are then the fewest that
+    reach the miss rate.
     """
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
     s0 = 1.0 - threshold
     if s0 <= 0.0:
         return BandSpec(bands=1, rows=1)
-    rows = max(1, min(max_rows, round(math.log(0.35) / math.log(s0))))
+    if rows is None:
+        rows = max(1, min(max_rows, round(math.log(0.35) / math.log(s0))))
     p = s0**rows
     bands = max(1, math.ceil(math.log(miss_rate) / math.log1p(-p))) if p < 1.0 else 1
     return BandSpec(bands=bands, rows=rows)
 
 
+def sharper_specs(threshold: float, miss_rate: float = 1e-5, steps: tuple[float, ...] = (1.0, 1.6, 2.0, 2.4)) -> list[BandSpec]:
+    """Banding layouts of increasing selectivity with the same miss rate.
+
+    More rows per band make pairs below the threshold far less likely to
+    collide, at the price of more bands (more hashing). The first layout is
+    :func:`band_spec_for`'s default.
+    """
+    base = band_spec_for(threshold, miss_rate)
+    specs = []
+    for f in steps:
+        spec = band_spec_for(threshold, miss_rate, rows=max(base.rows, round(base.rows * f)))
+        if spec not in specs:
+            specs.append(spec)
+    return specs
+
+
 def _coefficients(num_hashes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
     a = rng.integers(1, 2**63, size=num_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

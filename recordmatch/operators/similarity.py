@@ -32,7 +32,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmatch.functions.text import match_text, shingles
-from recordmatch.operators.lsh import BandSpec, band_keys, band_spec_for
+from recordmatch.operators.lsh import BandSpec, band_keys, sharper_specs
+
+# Candidate budget: raw band collisions allowed per searched text before a
+# sharper banding layout is tried.
+COLLISIONS_PER_TEXT = 50
 
 
 def jaccard_distance(a: str | Column, b: str | Column) -> Column:
@@ -59,13 +63,24 @@ def size_may_match(n_a: Column, n_b: Column, threshold: float) -> Column:
 class TextGroups:
     """Records grouped by identical match text.
 
-    ``members``: ``(id, gid, group_size, n_shingles)`` for every record.
-    ``reps``: ``(gid, n_shingles, shingles)`` for every distinct text with at
-    least one shingle.
+    ``members``: ``(id, gid, group_size, n_windows)`` for every record.
+    ``texts``: ``(gid, text)`` for every distinct text with at least one
+    shingle; ``reps``: the same texts as ``(gid, n_shingles, shingles)``.
+    ``n`` is the shingle length.
     """
 
     members: DataFrame
     reps: DataFrame
+    texts: DataFrame
+    n: int = 2
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a written table at least one partition per core before CPU-heavy
+    work. Adaptive execution packs small-in-bytes tables into few
+    partitions; on a large input this is a no-op."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -96,21 +111,74 @@ def text_groups(records: DataFrame, id_col: str, text: Column, n: int = 2) -> Te
     members = materialize(
         keyed.join(groups, "text").select("id", "gid", "group_size", windows.alias("n_windows"))
     )
-    reps = (
-        groups.where(windows > 0)
-        .select("gid", shingles("text", n).alias("shingles"))
-        .select("gid", F.size("shingles").alias("n_shingles"), "shingles")
+    texts = spread(groups.where(windows > 0).select("gid", "text"))
+    return TextGroups(members=members, reps=shingled(texts, n), texts=texts, n=n)
+
+
+def shingled(texts: DataFrame, n: int) -> DataFrame:
+    """``(gid, n_shingles, shingles)`` of ``(gid, text)`` rows."""
+    return texts.select("gid", shingles("text", n).alias("shingles")).select(
+        "gid", F.size("shingles").alias("n_shingles"), "shingles"
     )
-    return TextGroups(members=members, reps=reps)
 
 
 def _keys(reps: DataFrame, spec: BandSpec, seed: int) -> DataFrame:
     return materialize(band_keys(reps, "gid", "shingles", spec, seed, carry=("n_shingles",)))
 
 
-def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec, seed: int = 1) -> DataFrame:
-    """Unordered candidate pairs ``(gid_a < gid_b)`` that share a band key."""
-    keys = _keys(reps, spec, seed)
+def _collisions(left: DataFrame, right: DataFrame | None = None) -> int:
+    """Raw pair collisions over all band buckets (before de-duplication)."""
+    lc = left.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("l"))
+    if right is None:
+        load = lc.select((F.col("l") * (F.col("l") - 1) / 2).alias("p"))
+    else:
+        rc = right.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("r"))
+        load = lc.join(rc, ["band", "band_key"]).select((F.col("l") * F.col("r")).alias("p"))
+    return int(load.agg(F.coalesce(F.sum("p"), F.lit(0))).first()[0])
+
+
+def _sample(reps: DataFrame, fraction: float, seed: int) -> DataFrame:
+    if fraction >= 1.0:
+        return reps
+    cut = int(fraction * 1_000_000)
+    return reps.where(F.pmod(F.xxhash64(F.lit(seed), F.col("gid")), F.lit(1_000_000)) < cut)
+
+
+def choose_spec(
+    reps: DataFrame, threshold: float, seed: int = 1, other: DataFrame | None = None, sample_size: int = 4_000
+) -> BandSpec:
+    """The first banding layout whose estimated bucket collisions fit the budget.
+
+    Each layout of :func:`~recordmatch.operators.lsh.sharper_specs` misses a
+    true pair with the same small probability; a sharper one costs more
+    hashing but produces far fewer candidates when many texts sit just
+    outside the threshold (short, templated texts). Collisions are counted
+    on a deterministic hash sample of about ``sample_size`` texts per side
+    and scaled by the square of the sampling fraction, so the choice costs a
+    small fixed amount whatever the table size; the last layout is the
+    fallback.
+    """
+    specs = sharper_specs(threshold)
+    n_left = reps.count()
+    n_right = other.count() if other is not None else 0
+    texts = max(n_left + n_right, 1)
+    fraction = min(1.0, sample_size / texts)
+    left = _sample(reps, fraction, seed)
+    right = _sample(other, fraction, seed) if other is not None else None
+    for spec in specs[:-1]:
+        lk = band_keys(left, "gid", "shingles", spec, seed)
+        rk = band_keys(right, "gid", "shingles", spec, seed) if right is not None else None
+        if _collisions(lk, rk) / (fraction * fraction) <= COLLISIONS_PER_TEXT * texts:
+            return spec
+    return specs[-1]
+
+
+def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1) -> DataFrame:
+    """Unordered candidate pairs ``(gid_a < gid_b)`` that share a band key.
+
+    Without ``spec`` the banding layout is chosen by :func:`choose_spec`.
+    """
+    keys = _keys(reps, spec or choose_spec(reps, threshold, seed), seed)
     a, b = keys.alias("a"), keys.alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
@@ -122,9 +190,10 @@ def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec, seed: int
 
 
 def cross_candidate_pairs(
-    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec, seed: int = 1
+    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1
 ) -> DataFrame:
     """Candidate pairs ``(gid_a from left, gid_b from right)`` sharing a band key."""
+    spec = spec or choose_spec(left, threshold, seed, right)
     a, b = _keys(left, spec, seed).alias("a"), _keys(right, spec, seed).alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
@@ -134,21 +203,28 @@ def cross_candidate_pairs(
     return a.join(b, cond).select(F.col("a.gid").alias("gid_a"), F.col("b.gid").alias("gid_b")).distinct()
 
 
-def verify_pairs(cands: DataFrame, left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Keep candidates whose exact distance is below ``threshold``."""
-    la = left.select(F.col("gid").alias("gid_a"), F.col("shingles").alias("sh_a"))
-    rb = right.select(F.col("gid").alias("gid_b"), F.col("shingles").alias("sh_b"))
+def verify_pairs(cands: DataFrame, left: DataFrame, right: DataFrame, threshold: float, n: int = 2) -> DataFrame:
+    """Keep candidates whose exact distance is below ``threshold``.
+
+    ``left`` and ``right`` are ``(gid, text)`` tables: the texts travel to
+    the candidates, several times smaller than their shingle arrays, and
+    the shingles are rebuilt on arrival.
+    """
+    la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a"))
+    rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b"))
     scored = cands.join(la, "gid_a").join(rb, "gid_b").select(
-        "gid_a", "gid_b", jaccard_distance("sh_a", "sh_b").alias("text_distance")
+        "gid_a", "gid_b", jaccard_distance(shingles("t_a", n), shingles("t_b", n)).alias("text_distance")
     )
     return scored.where(F.col("text_distance") < F.lit(threshold))
 
 
 def group_pairs(groups: TextGroups, threshold: float, spec: BandSpec | None = None, seed: int = 1) -> DataFrame:
-    """Matching pairs between distinct texts: ``(gid_a < gid_b, text_distance)``."""
-    spec = spec or band_spec_for(threshold)
+    """Matching pairs between distinct texts: ``(gid_a < gid_b, text_distance)``.
+
+    Written once: clustering and pair expansion both read it.
+    """
     cands = candidate_pairs(groups.reps, threshold, spec, seed)
-    return verify_pairs(cands, groups.reps, groups.reps, threshold)
+    return materialize(verify_pairs(cands, groups.texts, groups.texts, threshold, groups.n))
 
 
 def expand_self_pairs(groups: TextGroups, rep_pairs: DataFrame, symmetric: bool = True) -> DataFrame:
@@ -254,11 +330,10 @@ def cross_match(
     Both sides are collapsed to distinct texts first; a left text then meets
     a right text once, however many records carry either.
     """
-    spec = spec or band_spec_for(threshold)
     lg = text_groups(left, left_id, left_text, n)
     rg = text_groups(right, right_id, right_text, n)
     cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed)
-    rep_pairs = verify_pairs(cands, lg.reps, rg.reps, threshold)
+    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n)
     lm = lg.members.select(F.col("gid").alias("gid_a"), F.col("id").alias(left_id))
     rm = rg.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right_id))
     return rep_pairs.join(lm, "gid_a").join(rm, "gid_b").select(left_id, right_id, "text_distance")
