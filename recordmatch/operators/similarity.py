@@ -73,6 +73,17 @@ class TextGroups:
     reps: DataFrame
     texts: DataFrame
     n: int = 2
+    n_texts: int = 0
+    n_windows: int = 0
+    bytes_per_char: float = 4.0
+
+    @property
+    def set_bytes(self) -> int:
+        """Upper estimate of the in-memory size of all shingle sets: per
+        shingle an 8-byte slot plus its UTF-8 bytes rounded up to 8, per text
+        a row header."""
+        per_shingle = 8 + ((int(self.n * self.bytes_per_char + 0.999) + 7) // 8) * 8
+        return self.n_texts * 48 + self.n_windows * per_shingle
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -99,11 +110,13 @@ def materialize(df: DataFrame) -> DataFrame:
 def text_groups(records: DataFrame, id_col: str, text: Column, n: int = 2) -> TextGroups:
     """Group ``records`` by match text; shingle each distinct text once.
 
-    The text is computed once per record; identical texts are combined
-    map-side before the shuffle, and the group id travels back to the
-    members through a join on the text.
+    The text is computed once per record and written; identical texts are
+    combined map-side before the shuffle, and the group id travels back to
+    the members through a join on the text.
     """
-    keyed = records.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"))
+    # Written once: both the grouping and the join back read it, and
+    # recomputing it would repeat the input's de-duplication shuffle.
+    keyed = materialize(records.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text")))
     windows = F.greatest(F.length("text") - (n - 1), F.lit(0))
     groups = materialize(
         keyed.groupBy("text").agg(F.min("id").alias("gid"), F.count(F.lit(1)).alias("group_size"))
@@ -111,8 +124,23 @@ def text_groups(records: DataFrame, id_col: str, text: Column, n: int = 2) -> Te
     members = materialize(
         keyed.join(groups, "text").select("id", "gid", "group_size", windows.alias("n_windows"))
     )
-    texts = spread(groups.where(windows > 0).select("gid", "text"))
-    return TextGroups(members=members, reps=shingled(texts, n), texts=texts, n=n)
+    searched = groups.where(windows > 0)
+    stats = searched.agg(
+        F.count(F.lit(1)).alias("t"),
+        F.coalesce(F.sum(windows), F.lit(0)).alias("w"),
+        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars"),
+    ).first()
+    texts = spread(searched.select("gid", "text"))
+    return TextGroups(
+        members=members,
+        reps=shingled(texts, n),
+        texts=texts,
+        n=n,
+        n_texts=int(stats["t"]),
+        n_windows=int(stats["w"]),
+        bytes_per_char=(stats["bytes"] / stats["chars"]) if stats["chars"] else 1.0,
+    )
 
 
 def shingled(texts: DataFrame, n: int) -> DataFrame:
@@ -145,7 +173,12 @@ def _sample(reps: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def choose_spec(
-    reps: DataFrame, threshold: float, seed: int = 1, other: DataFrame | None = None, sample_size: int = 4_000
+    reps: DataFrame,
+    threshold: float,
+    seed: int = 1,
+    other: DataFrame | None = None,
+    sample_size: int = 4_000,
+    skip: int = 0,
 ) -> BandSpec:
     """The first banding layout whose estimated bucket collisions fit the budget.
 
@@ -165,7 +198,7 @@ def choose_spec(
     fraction = min(1.0, sample_size / texts)
     left = _sample(reps, fraction, seed)
     right = _sample(other, fraction, seed) if other is not None else None
-    for spec in specs[:-1]:
+    for spec in specs[skip:-1]:
         lk = band_keys(left, "gid", "shingles", spec, seed)
         rk = band_keys(right, "gid", "shingles", spec, seed) if right is not None else None
         if _collisions(lk, rk) / (fraction * fraction) <= COLLISIONS_PER_TEXT * texts:
@@ -173,12 +206,31 @@ def choose_spec(
     return specs[-1]
 
 
-def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1) -> DataFrame:
+def _searched_keys(
+    reps: DataFrame, threshold: float, seed: int = 1, other: DataFrame | None = None, texts: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Band keys under the default layout if its bucket load fits the
+    budget, else under the layout :func:`choose_spec` picks. ``texts`` is
+    the number of searched texts, counted if not given."""
+    specs = sharper_specs(threshold)
+    keys = _keys(reps, specs[0], seed)
+    other_keys = _keys(other, specs[0], seed) if other is not None else None
+    if texts is None:
+        texts = reps.count() + (other.count() if other is not None else 0)
+    if len(specs) == 1 or _collisions(keys, other_keys) <= COLLISIONS_PER_TEXT * max(texts, 1):
+        return keys, other_keys
+    spec = choose_spec(reps, threshold, seed, other, skip=1)
+    return _keys(reps, spec, seed), (_keys(other, spec, seed) if other is not None else None)
+
+
+def candidate_pairs(
+    reps: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1, texts: int | None = None
+) -> DataFrame:
     """Unordered candidate pairs ``(gid_a < gid_b)`` that share a band key.
 
-    Without ``spec`` the banding layout is chosen by :func:`choose_spec`.
+    Without ``spec`` the banding layout is chosen as in :func:`_searched_keys`.
     """
-    keys = _keys(reps, spec or choose_spec(reps, threshold, seed), seed)
+    keys = _keys(reps, spec, seed) if spec is not None else _searched_keys(reps, threshold, seed, texts=texts)[0]
     a, b = keys.alias("a"), keys.alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
@@ -190,11 +242,14 @@ def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec | None = N
 
 
 def cross_candidate_pairs(
-    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1
+    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1, texts: int | None = None
 ) -> DataFrame:
     """Candidate pairs ``(gid_a from left, gid_b from right)`` sharing a band key."""
-    spec = spec or choose_spec(left, threshold, seed, right)
-    a, b = _keys(left, spec, seed).alias("a"), _keys(right, spec, seed).alias("b")
+    if spec is not None:
+        ka, kb = _keys(left, spec, seed), _keys(right, spec, seed)
+    else:
+        ka, kb = _searched_keys(left, threshold, seed, right, texts)
+    a, b = ka.alias("a"), kb.alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
         & (F.col("a.band_key") == F.col("b.band_key"))
@@ -203,28 +258,51 @@ def cross_candidate_pairs(
     return a.join(b, cond).select(F.col("a.gid").alias("gid_a"), F.col("b.gid").alias("gid_b")).distinct()
 
 
-def verify_pairs(cands: DataFrame, left: DataFrame, right: DataFrame, threshold: float, n: int = 2) -> DataFrame:
+# Largest estimated size of the shingle sets broadcast for verification.
+BROADCAST_SETS_BYTES = 128 << 20
+
+
+def verify_pairs(
+    cands: DataFrame, left: DataFrame, right: DataFrame, threshold: float, n: int = 2, set_bytes: int | None = None
+) -> DataFrame:
     """Keep candidates whose exact distance is below ``threshold``.
 
-    ``left`` and ``right`` are ``(gid, text)`` tables: the texts travel to
-    the candidates, several times smaller than their shingle arrays, and
-    the shingles are rebuilt on arrival.
+    ``left`` and ``right`` are ``(gid, text)`` tables. When ``set_bytes``,
+    the measured size of both sides' shingle sets, fits
+    :data:`BROADCAST_SETS_BYTES`, the sets are built once, broadcast, and
+    the candidates are scored where they lie, spread over all cores.
+    Otherwise (or when the size is unknown) the texts travel to the
+    candidates through shuffles, several times smaller than their shingle
+    arrays, and the shingles are rebuilt on arrival.
     """
-    la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a"))
-    rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b"))
-    scored = cands.join(la, "gid_a").join(rb, "gid_b").select(
-        "gid_a", "gid_b", jaccard_distance(shingles("t_a", n), shingles("t_b", n)).alias("text_distance")
-    )
+    if set_bytes is not None and set_bytes <= BROADCAST_SETS_BYTES:
+        sa = F.broadcast(shingled(left, n).select(F.col("gid").alias("gid_a"), F.col("shingles").alias("sh_a")))
+        sb = F.broadcast(shingled(right, n).select(F.col("gid").alias("gid_b"), F.col("shingles").alias("sh_b")))
+        scored = spread_rows(cands).join(sa, "gid_a").join(sb, "gid_b").select(
+            "gid_a", "gid_b", jaccard_distance("sh_a", "sh_b").alias("text_distance")
+        )
+    else:
+        la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a"))
+        rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b"))
+        scored = cands.join(la, "gid_a").join(rb, "gid_b").select(
+            "gid_a", "gid_b", jaccard_distance(shingles("t_a", n), shingles("t_b", n)).alias("text_distance")
+        )
     return scored.where(F.col("text_distance") < F.lit(threshold))
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over one partition per core (a fixed-count
+    repartition, which adaptive execution leaves as asked)."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def group_pairs(groups: TextGroups, threshold: float, spec: BandSpec | None = None, seed: int = 1) -> DataFrame:
     """Matching pairs between distinct texts: ``(gid_a < gid_b, text_distance)``.
 
     Written once: clustering and pair expansion both read it.
     """
-    cands = candidate_pairs(groups.reps, threshold, spec, seed)
-    return materialize(verify_pairs(cands, groups.texts, groups.texts, threshold, groups.n))
+    cands = candidate_pairs(groups.reps, threshold, spec, seed, groups.n_texts)
+    return materialize(verify_pairs(cands, groups.texts, groups.texts, threshold, groups.n, groups.set_bytes))
 
 
 def expand_self_pairs(groups: TextGroups, rep_pairs: DataFrame, symmetric: bool = True) -> DataFrame:
@@ -332,8 +410,8 @@ def cross_match(
     """
     lg = text_groups(left, left_id, left_text, n)
     rg = text_groups(right, right_id, right_text, n)
-    cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed)
-    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n)
+    cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed, lg.n_texts + rg.n_texts)
+    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n, lg.set_bytes + rg.set_bytes)
     lm = lg.members.select(F.col("gid").alias("gid_a"), F.col("id").alias(left_id))
     rm = rg.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right_id))
     return rep_pairs.join(lm, "gid_a").join(rm, "gid_b").select(left_id, right_id, "text_distance")
