@@ -111,3 +111,22 @@ def shingles(text: str | Column, n: int = 2) -> Column:
 def sorted_shingles(text: str | Column, n: int = 2) -> Column:
     """The set of distinct ``n``-character shingles, sorted by code point."""
     return F.sort_array(F.array_distinct(char_ngrams(text, n)))
+
+
+def spaced_bigrams(text: str | Column) -> Column:
+    """Character bigrams written ``"a b"``, the term form of hashed counts.
+
+    Each bigram's two characters are split by one space. Built from the
+    look-ahead bigrams with a per-element expression, which works for any
+    text, including spaces and punctuation.
+    """
+    return F.transform(char_ngrams(text, 2), lambda g: F.concat(F.substring(g, 1, 1), F.lit(" "), F.substring(g, 2, 1)))
+
+
+def spaced_word_bigrams(text: str | Column) -> Column:
+    """``"a b"`` bigram terms of a text made only of ``[A-Za-z0-9_]`` (a
+    ``word``-mode match text), without any per-element function: the bigrams
+    are joined by commas, a space is put inside each, and the result split."""
+    joined = F.array_join(char_ngrams(text, 2), ",")
+    spaced = F.regexp_replace(joined, r"(\w)(\w)", "$1 $2")
+    return F.when(F.length(joined) > 0, F.split(spaced, ",", -1)).otherwise(F.array().cast("array<string>"))

@@ -282,9 +282,15 @@ def verify_pairs(
             "gid_a", "gid_b", jaccard_distance("sh_a", "sh_b").alias("text_distance")
         )
     else:
-        la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a"))
-        rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b"))
-        scored = cands.join(la, "gid_a").join(rb, "gid_b").select(
+        # Scoring is CPU-heavy but small in bytes, so the joins get a fixed
+        # key partitioning (never packed into a few tasks) of at least one
+        # partition per core or the session's shuffle partition count.
+        spark = cands.sparkSession
+        parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a")).repartition(parts, "gid_a")
+        rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b")).repartition(parts, "gid_b")
+        with_a = cands.repartition(parts, "gid_a").join(la, "gid_a")
+        scored = with_a.repartition(parts, "gid_b").join(rb, "gid_b").select(
             "gid_a", "gid_b", jaccard_distance(shingles("t_a", n), shingles("t_b", n)).alias("text_distance")
         )
     return scored.where(F.col("text_distance") < F.lit(threshold))

@@ -8,7 +8,7 @@ distinct contacts in the folder, and the duplicate tiers keep the ratio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmatch.functions.corrupt import (
@@ -134,12 +134,12 @@ def shuffled_contacts(spark: SparkSession, folder: str, seed: int = SEED) -> Dat
     """Every contact row with a seeded sort key; ordering by ``(sort_key,
     client_id)`` gives the same shuffle on any partitioning.
 
-    Repeated deliveries of a client_id are numbered by ``row_number`` within
-    the client_id, so each copy gets its own key.
+    Repeated deliveries are identical rows, so the copies of a row are
+    counted (an aggregation, combined map-side) and numbered 1..m by
+    ``explode``; copy ``k`` gets the key ``hash(seed, client_id, k)``. No
+    window has to hold all copies of a client in one task.
     """
     cols = ["client_id", "client_name", "address", "email", "phone_number", "duplicate_id", "num_modifications"]
-    rows = contacts(spark, folder).select(*cols)
-    occurrence = F.row_number().over(Window.partitionBy("client_id").orderBy(*cols))
-    with_occ = rows.withColumn("_occ", occurrence)
-    return with_occ.select(*cols, F.xxhash64(F.lit(seed), "client_id", "_occ").alias("sort_key"))
-
+    copies = contacts(spark, folder).groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    numbered = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias("_k"))
+    return numbered.select(*cols, F.xxhash64(F.lit(seed), "client_id", "_k").alias("sort_key"))

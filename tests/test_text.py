@@ -43,3 +43,12 @@ def test_hashed_term_indices_match_spark_ml(spark):
     df = spark.createDataFrame([(1, ["a b", "é x", "longer term", "a b"])], "client_id long, terms array<string>")
     rows = {r["term_index"]: r["count"] for r in _hashed_counts(df, "terms").collect()}
     assert rows == {129160: 2.0, 55896: 1.0, 234259: 1.0}
+
+
+def test_spaced_bigram_forms_agree(spark):
+    df = spark.createDataFrame([("abca_9",), ("a",), ("",)], "t string")
+    rows = df.select(T.spaced_bigrams("t").alias("x"), T.spaced_word_bigrams("t").alias("y"),
+                     T.spaced_ngrams(T.char_tokens("t"), 2).alias("z")).collect()
+    for r in rows:
+        assert r["x"] == r["y"] == r["z"]
+    assert rows[0]["x"] == ["a b", "b c", "c a", "a _", "_ 9"]
