@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordmatch.functions.corrupt import (
-    LOWER,
     NAME_ALTERATIONS,
     UPPER,
     address_swap_street,
