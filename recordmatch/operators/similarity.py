@@ -421,3 +421,54 @@ def cross_match(
     lm = lg.members.select(F.col("gid").alias("gid_a"), F.col("id").alias(left_id))
     rm = rg.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right_id))
     return rep_pairs.join(lm, "gid_a").join(rm, "gid_b").select(left_id, right_id, "text_distance")
+
+
+def nearest_texts(groups: TextGroups, spec: BandSpec, seed: int = 1) -> DataFrame:
+    """``(gid, other, distance)``: for every searched text, the closest other
+    text, ties to the smaller group id.
+
+    Candidates come from ``spec`` (tuned by the caller for the distances that
+    must be exact) and are all scored, not only those under a threshold.
+    A text that collides with none gets the smallest text it shares a
+    shingle with, found through per-shingle minima (an aggregation, so a
+    shingle held by millions of texts is combined map-side).
+    """
+    cands = candidate_pairs(groups.reps, 1.0, spec, seed, groups.n_texts)
+    scored = verify_pairs(cands, groups.texts, groups.texts, 1.0, groups.n, groups.set_bytes)
+    both = mirror(scored.select(F.col("gid_a").alias("id_a"), F.col("gid_b").alias("id_b"), "text_distance"))
+    best = both.groupBy(F.col("id_a").alias("gid")).agg(
+        F.min(F.struct(F.col("text_distance").alias("d"), F.col("id_b").alias("o"))).alias("b")
+    )
+    postings = groups.reps.select("gid", F.explode("shingles").alias("g"))
+    first = postings.groupBy("g").agg(F.min("gid").alias("m1"))
+    second = postings.join(first, "g").where(F.col("gid") != F.col("m1")).groupBy("g").agg(F.min("gid").alias("m2"))
+    lonely = postings.join(best.select("gid"), "gid", "left_anti")
+    partner = (
+        lonely.join(first, "g")
+        .join(second, "g", "left")
+        .select("gid", F.when(F.col("m1") != F.col("gid"), F.col("m1")).otherwise(F.col("m2")).alias("o"))
+        .where(F.col("o").isNotNull())
+        .groupBy("gid")
+        .agg(F.min("o").alias("o"))
+    )
+    fallback = verify_pairs(
+        partner.select(F.col("gid").alias("gid_a"), F.col("o").alias("gid_b")),
+        groups.texts, groups.texts, 1.0001, groups.n, groups.set_bytes,
+    ).select(F.col("gid_a").alias("gid"), F.struct(F.col("text_distance").alias("d"), F.col("gid_b").alias("o")).alias("b"))
+    return best.unionByName(fallback).select("gid", F.col("b.o").alias("other"), F.col("b.d").alias("distance"))
+
+
+def nearest_records(groups: TextGroups, nearest: DataFrame) -> DataFrame:
+    """``(id, neighbor_id, distance)`` for records from text-level neighbours:
+    another record with the same text is at distance 0; ties go to the
+    smallest id (a text's group id is its smallest record id)."""
+    members = groups.members.where(F.col("n_windows") > 0)
+    second = members.where(F.col("id") != F.col("gid")).groupBy("gid").agg(F.min("id").alias("second"))
+    own = (
+        members.where(F.col("group_size") > 1)
+        .join(second, "gid")
+        .select("id", F.struct(F.lit(0.0).alias("d"), F.when(F.col("id") == F.col("gid"), F.col("second")).otherwise(F.col("gid")).alias("o")).alias("b"))
+    )
+    via_text = members.join(nearest, "gid").select("id", F.struct(F.col("distance").alias("d"), F.col("other").alias("o")).alias("b"))
+    best = own.unionByName(via_text).groupBy("id").agg(F.min("b").alias("b"))
+    return best.select("id", F.col("b.o").alias("neighbor_id"), F.col("b.d").alias("distance"))

@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmatch.operators.graph import connected_components
+from recordmatch.functions.text import match_text
+from recordmatch.operators.lsh import band_spec_for
 from recordmatch.operators.similarity import (
     TextGroups,
     expand_self_pairs,
     group_edges,
+    nearest_records,
+    nearest_texts,
     self_match,
+    text_groups,
 )
 from recordmatch.sources.store import write_result
 from recordmatch.sources.tables import CONTACT_FIELDS, read_table, unique_contacts
@@ -96,6 +101,26 @@ def compat_mode_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return contact_pairs(spark, folder, symmetric=True, mode="compat").select("id_a", "id_b", "text_distance")
 
 
+# Banding for nearest neighbours: distances below 0.5 must be exact for
+# 99% of records, so a pair at similarity 0.5 is missed at most 0.5% of the
+# time; six rows per band keep unrelated pairs (similarity 0.1-0.3) rare.
+NEAREST_SPEC = band_spec_for(0.5, miss_rate=0.005, rows=6)
+
+
+def nearest_neighbor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contact's most similar other contact and their exact distance.
+
+    Exact for every record whose nearest distance is below 0.5 except with
+    the small miss probability of the banding; records sharing no shingle
+    with any other are absent. The search must score all pairs down to
+    similarity 0.5, so its candidate volume grows faster than the table.
+    """
+    records = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
+    groups = text_groups(records, "client_id", match_text(list(CONTACT_FIELDS)))
+    found = nearest_records(groups, nearest_texts(groups, NEAREST_SPEC))
+    return found.select(F.col("id").alias("client_id"), "neighbor_id", "distance")
+
+
 # ---------------------------------------------------------------- catalogue
 
 
