@@ -207,17 +207,27 @@ def choose_spec(
 
 
 def _searched_keys(
-    reps: DataFrame, threshold: float, seed: int = 1, other: DataFrame | None = None, texts: int | None = None
+    reps: DataFrame, threshold: float, seed: int = 1, other: DataFrame | None = None, texts: int | None = None,
+    sample_size: int = 200_000,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Band keys under the default layout if its bucket load fits the
-    budget, else under the layout :func:`choose_spec` picks. ``texts`` is
-    the number of searched texts, counted if not given."""
+    budget, else under the layout :func:`choose_spec` picks.
+
+    The load is counted on the keys of a deterministic hash sample of about
+    ``sample_size`` texts (all of them on smaller tables) and scaled by the
+    square of the sampling fraction, so checking never shuffles the whole
+    key table. ``texts`` is the number of searched texts, counted if not given.
+    """
     specs = sharper_specs(threshold)
     keys = _keys(reps, specs[0], seed)
     other_keys = _keys(other, specs[0], seed) if other is not None else None
     if texts is None:
         texts = reps.count() + (other.count() if other is not None else 0)
-    if len(specs) == 1 or _collisions(keys, other_keys) <= COLLISIONS_PER_TEXT * max(texts, 1):
+    fraction = min(1.0, sample_size / max(texts, 1))
+    sampled = _sample(keys, fraction, seed)
+    sampled_other = _sample(other_keys, fraction, seed) if other_keys is not None else None
+    load = _collisions(sampled, sampled_other) / (fraction * fraction)
+    if len(specs) == 1 or load <= COLLISIONS_PER_TEXT * max(texts, 1):
         return keys, other_keys
     spec = choose_spec(reps, threshold, seed, other, skip=1)
     return _keys(reps, spec, seed), (_keys(other, spec, seed) if other is not None else None)
