@@ -10,6 +10,7 @@ so a rerun replaces rather than appends.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,50 +82,62 @@ def batch_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
 STORE_COLUMNS = ["client_id", *CONTACT_FIELDS, "source", "created_at", "received_at"]
 
 
+LEDGER_SCHEMA = "commit_id bigint, batch_id bigint, path string"
+STORE_SCHEMA = (
+    "client_id bigint, client_name string, address string, email string, phone_number string, "
+    "source string, created_at timestamp, received_at timestamp, loaded_batch bigint"
+)
+
+
 def load_batches_exactly_once(
     spark: SparkSession, folder: str, store: str, files_per_commit: int = 64, stop_after: int | None = None
 ) -> DataFrame:
     """Append delivery files to the contact store at ``store``, each once.
 
     Files are taken in ``closed_at`` order (ties by batch_id) in commits of
-    ``files_per_commit``. A commit writes its rows to a new folder, then
-    records its batch ids in the ledger; a restart ignores any folder whose
-    commit was not recorded and skips recorded batches, so a stop at any
-    point leaves no partial file visible and loses nothing. A row whose
-    client_id is already stored is not stored again, so each client_id
-    lands once, under the first file that brought it. ``stop_after`` ends the
-    run after that many commits (to exercise restarts).
+    at most ``files_per_commit``. A commit writes its rows to a new folder of
+    its own, then appends its batch ids and that folder to the ledger; the
+    store is exactly the folders the ledger lists. A stop before the ledger
+    append leaves an unlisted folder that nothing reads, and the restart
+    loads those files again into a new folder, so no partial file is ever
+    visible and nothing is lost or doubled. A row whose client_id is already
+    stored is not stored again: each client_id lands once, under the first
+    file that brought it. ``stop_after`` ends the run after that many commits
+    (to exercise restarts).
     """
     ledger_path = os.path.join(store, "ledger")
-    data_path = os.path.join(store, "data")
     batches = read_table(spark, folder, "contact_batches").select("batch_id", "closed_at")
     rows = check_schema(read_table(spark, folder, "contacts"), CONTACTS_SCHEMA, "contacts")
     commits = 0
     while stop_after is None or commits < stop_after:
-        ledger = _read_or_empty(spark, ledger_path, "commit_id bigint, batch_id bigint")
+        ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
         pending = batches.join(ledger.select("batch_id"), "batch_id", "left_anti")
-        chosen = pending.orderBy("closed_at", "batch_id").limit(files_per_commit)
-        ids = chosen.select("batch_id").collect()
+        # At most files_per_commit ids: a bounded list for the driver.
+        ids = [r["batch_id"] for r in pending.orderBy("closed_at", "batch_id").limit(files_per_commit).collect()]
         if not ids:
             break
         commit_id = (ledger.agg(F.max("commit_id")).first()[0] or 0) + 1
-        chosen_ids = [r["batch_id"] for r in ids]
-        order = chosen.select("batch_id", "closed_at")
-        stored = _read_committed(spark, data_path, ledger)
+        order = batches.where(F.col("batch_id").isin(ids))
+        stored = _read_store(spark, ledger)
         new = (
-            rows.where(F.col("batch_id").isin(chosen_ids))
+            rows.where(F.col("batch_id").isin(ids))
             .join(order, "batch_id")
             .join(stored.select("client_id"), "client_id", "left_anti")
             .groupBy("client_id")
-            .agg(F.min_by(F.struct(*STORE_COLUMNS[1:], F.col("batch_id").alias("loaded_batch")), F.struct("closed_at", "batch_id")).alias("r"))
+            .agg(
+                F.min_by(
+                    F.struct(*STORE_COLUMNS[1:], F.col("batch_id").alias("loaded_batch")), F.struct("closed_at", "batch_id")
+                ).alias("r")
+            )
             .select("client_id", "r.*")
         )
-        new.write.mode("overwrite").parquet(os.path.join(data_path, f"commit={commit_id}"))
-        spark.createDataFrame([(commit_id, b) for b in chosen_ids], "commit_id bigint, batch_id bigint").write.mode(
-            "append"
-        ).parquet(ledger_path)
+        path = os.path.join(store, "data", f"commit-{commit_id:09d}-{uuid.uuid4().hex}")
+        new.write.parquet(path)
+        spark.createDataFrame([(commit_id, b, path) for b in ids], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+            ledger_path
+        )
         commits += 1
-    return _read_committed(spark, data_path, _read_or_empty(spark, ledger_path, "commit_id bigint, batch_id bigint"))
+    return _read_store(spark, _read_or_empty(spark, ledger_path, LEDGER_SCHEMA))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -134,14 +147,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _read_committed(spark: SparkSession, data_path: str, ledger: DataFrame) -> DataFrame:
-    schema = (
-        "client_id bigint, client_name string, address string, email string, phone_number string, "
-        "source string, created_at timestamp, received_at timestamp, loaded_batch bigint, commit bigint"
-    )
-    data = _read_or_empty(spark, data_path, schema)
-    done = ledger.select(F.col("commit_id").alias("commit")).distinct()
-    return data.join(F.broadcast(done), "commit", "left_semi").drop("commit")
+def _read_store(spark: SparkSession, ledger: DataFrame) -> DataFrame:
+    """The rows of every folder the ledger lists (a short list of paths)."""
+    paths = sorted({r["path"] for r in ledger.select("path").distinct().collect()})
+    if not paths:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).parquet(*paths)
 
 
 def batch_load_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
