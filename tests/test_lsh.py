@@ -30,7 +30,7 @@ def test_signatures_estimate_similarity_without_bias(spark):
     rows = []
     for i in range(200):
         base = {rng.choice(alpha) + rng.choice(alpha) for _ in range(40)}
-        other = set(list(base)[: rng.randint(3, len(base))]) | {rng.choice(alpha) + rng.choice(alpha) for _ in range(15)}
+        other = set(sorted(base)[: rng.randint(3, len(base))]) | {rng.choice(alpha) + rng.choice(alpha) for _ in range(15)}
         rows += [(2 * i, sorted(base)), (2 * i + 1, sorted(other))]
     rows.append((1000, sorted(rows[0][1])))
     sets = spark.createDataFrame(rows, "id long, sh array<string>")
