@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each constant is a complete query over the stored tables, registered as
 views under their table names. The pair queries compute exact Jaccard
