@@ -134,3 +134,15 @@ def test_column_names_need_no_quoting(spark):
     df = spark.createDataFrame([(1, "same text"), (2, "same text")], "`weird id` long, `a b` string")
     out = duplicate_pairs(df, "weird id", ["a b"]).select(F.count("*")).first()[0]
     assert out == 2
+
+
+def test_higher_threshold_only_adds_pairs(spark, contacts):
+    narrow = set(pairs_of(contacts))
+    wide = pairs_of_threshold(contacts, 0.45)
+    assert narrow <= set(wide)
+    assert (1, 4) in wide and wide[(1, 4)] == pytest.approx(1 - 40 / 68, abs=1e-12)
+
+
+def pairs_of_threshold(df, threshold):
+    rows = duplicate_pairs(df, "client_id", FIELDS, threshold, symmetric=False).collect()
+    return {(r["id_a"], r["id_b"]): r["text_distance"] for r in rows}
