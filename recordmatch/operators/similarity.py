@@ -150,7 +150,8 @@ def shingled(texts: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _keys(reps: DataFrame, spec: BandSpec, seed: int) -> DataFrame:
+def written_band_keys(reps: DataFrame, spec: BandSpec, seed: int) -> DataFrame:
+    """Band keys ``(gid, n_shingles, band, band_key)`` of ``reps``, written once."""
     return materialize(band_keys(reps, "gid", "shingles", spec, seed, carry=("n_shingles",)))
 
 
@@ -219,8 +220,8 @@ def _searched_keys(
     key table. ``texts`` is the number of searched texts, counted if not given.
     """
     specs = sharper_specs(threshold)
-    keys = _keys(reps, specs[0], seed)
-    other_keys = _keys(other, specs[0], seed) if other is not None else None
+    keys = written_band_keys(reps, specs[0], seed)
+    other_keys = written_band_keys(other, specs[0], seed) if other is not None else None
     if texts is None:
         texts = reps.count() + (other.count() if other is not None else 0)
     fraction = min(1.0, sample_size / max(texts, 1))
@@ -230,7 +231,7 @@ def _searched_keys(
     if len(specs) == 1 or load <= COLLISIONS_PER_TEXT * max(texts, 1):
         return keys, other_keys
     spec = choose_spec(reps, threshold, seed, other, skip=1)
-    return _keys(reps, spec, seed), (_keys(other, spec, seed) if other is not None else None)
+    return written_band_keys(reps, spec, seed), (written_band_keys(other, spec, seed) if other is not None else None)
 
 
 def candidate_pairs(
@@ -240,7 +241,7 @@ def candidate_pairs(
 
     Without ``spec`` the banding layout is chosen as in :func:`_searched_keys`.
     """
-    keys = _keys(reps, spec, seed) if spec is not None else _searched_keys(reps, threshold, seed, texts=texts)[0]
+    keys = written_band_keys(reps, spec, seed) if spec is not None else _searched_keys(reps, threshold, seed, texts=texts)[0]
     a, b = keys.alias("a"), keys.alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
@@ -256,7 +257,7 @@ def cross_candidate_pairs(
 ) -> DataFrame:
     """Candidate pairs ``(gid_a from left, gid_b from right)`` sharing a band key."""
     if spec is not None:
-        ka, kb = _keys(left, spec, seed), _keys(right, spec, seed)
+        ka, kb = written_band_keys(left, spec, seed), written_band_keys(right, spec, seed)
     else:
         ka, kb = _searched_keys(left, threshold, seed, right, texts)
     a, b = ka.alias("a"), kb.alias("b")
