@@ -30,6 +30,14 @@ def doc_columns(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it while ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """A string column's values as UTF-8 bytes; NULL becomes the empty text."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()

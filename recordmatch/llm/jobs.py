@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordmatch.llm import packing, token_files
+from recordmatch.llm import mixing, packing, repetition, simhash, token_files
 from recordmatch.llm.common import read_columns
 from recordmatch.llm.tokens import word_tokenizer_file
 
@@ -23,3 +23,25 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place all documents' tokens in as few sequences of 4,096 as possible."""
     docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
     return packing.pack_documents(docs, word_tokenizer_file(), end_id=1, capacity=4096)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents whose fingerprints of three-word shingles differ in at most two bits."""
+    docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
+    return simhash.near_duplicate_groups(docs, words_per_shingle=3, max_distance=2)
+
+
+def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure repetition in every document and say which ones to keep."""
+    return repetition.repetition_report(read_columns(spark, sf_dir, "documents", "doc_id", "text"))
+
+
+def equal_source_weights(docs: DataFrame) -> dict[str | None, float]:
+    """The same weight for each source of the corpus; one short name per source reaches the driver."""
+    return {row[0]: 1.0 for row in docs.select("source").distinct().collect()}
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A shuffled mixture of all documents to which every source gives an equal share."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return mixing.mix_sources(docs, equal_source_weights(docs), seed=17)
