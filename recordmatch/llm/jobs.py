@@ -7,12 +7,36 @@ document, page or result, with checksums in place of long texts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordmatch.llm import mixing, packing, repetition, simhash, token_files
+from recordmatch.llm import mixing, packing, repetition, simhash, substring_dedup, suffix_dedup, token_files
 from recordmatch.llm.common import read_columns
 from recordmatch.llm.tokens import word_tokenizer_file
 
 
+def word_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of 20 words that also start earlier in the documents; list what is left."""
+    docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs, length=20).select(
+        "doc_id",
+        F.col("removal.n_units").alias("n_words"),
+        F.col("removal.n_removed").alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def byte_string_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove strings of 400 bytes that also start elsewhere in the documents; list what is left."""
+    docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
+    return suffix_dedup.remove_repeated_strings(docs, length=400).select(
+        "doc_id",
+        F.col("removal.n_units").alias("n_bytes"),
+        F.col("removal.n_removed").alias("n_removed"),
+        F.col("removal.n_spans").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' token ids to Arrow files and list what the files hold."""
     docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
