@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from recordmatch.sources.store import write_result
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_columns(spark: SparkSession, sf_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of ``<sf_dir>/<table>.parquet``."""
@@ -20,9 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     Later steps then read files that outlive any executor instead of
-    repeating the work behind them.
+    repeating the work behind them. The shuffle files that led there are
+    removed once the table is complete.
     """
-    return write_result(df.sparkSession, df, name)
+    conf = df.sparkSession.conf
+    before = conf.get(_REMOVE_SHUFFLES)
+    conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        return write_result(df.sparkSession, df, name)
+    finally:
+        conf.set(_REMOVE_SHUFFLES, before)
 
 
 def doc_columns(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

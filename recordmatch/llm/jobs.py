@@ -6,11 +6,21 @@ document, page or result, with checksums in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmatch.llm import mixing, packing, repetition, simhash, substring_dedup, suffix_dedup, token_files
-from recordmatch.llm.common import read_columns
+from recordmatch.llm import (
+    html_text,
+    mixing,
+    packing,
+    quality_model,
+    repetition,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    token_files,
+)
+from recordmatch.llm.common import read_columns, stored
 from recordmatch.llm.tokens import word_tokenizer_file
 
 
@@ -55,6 +65,26 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(docs, words_per_shingle=3, max_distance=2)
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: a third of the ids, by their checksum."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn quality from the labelled documents that are not held out, and score all documents."""
+    docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
+    labels = read_columns(spark, sf_dir, "labels", "doc_id", "quality")
+    measured = stored(quality_model.document_statistics(docs), "document_statistics")
+    model = quality_model.fit(measured.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"), "quality")
+    scored = quality_model.score(measured, model)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(read_columns(spark, sf_dir, "pages", "page_id", "url", "html"))
+
+
 def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure repetition in every document and say which ones to keep."""
     return repetition.repetition_report(read_columns(spark, sf_dir, "documents", "doc_id", "text"))
