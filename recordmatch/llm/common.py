@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The store and the path within it of a plain path or a URI in the shared folder."""
+    local = re.match(r"(?:file:)?/*(/.*)", path)
+    return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(path)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """A string column's values as UTF-8 bytes; NULL becomes the empty text."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()

@@ -15,6 +15,7 @@ from recordmatch.llm import (
     packing,
     quality_model,
     repetition,
+    search,
     simhash,
     substring_dedup,
     suffix_dedup,
@@ -90,12 +91,13 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repetition.repetition_report(read_columns(spark, sf_dir, "documents", "doc_id", "text"))
 
 
-def equal_source_weights(docs: DataFrame) -> dict[str | None, float]:
-    """The same weight for each source of the corpus; one short name per source reaches the driver."""
-    return {row[0]: 1.0 for row in docs.select("source").distinct().collect()}
-
-
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A shuffled mixture of all documents to which every source gives an equal share."""
+    """A shuffled mixture of all documents in which small sources weigh more than their size."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return mixing.mix_sources(docs, equal_source_weights(docs), seed=17)
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs), seed=17)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents most like each one whose id is divisible by 100, by BM25 over whole texts."""
+    docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
+    return search.top_documents(docs, docs.where("doc_id % 100 = 0"), k=10)

@@ -37,6 +37,14 @@ def poisson_steps(rate: float) -> list[float]:
     return steps
 
 
+def tempered_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "source") -> dict[str | None, float]:
+    """Each source's document count to a power below 1, which raises the share of small sources.
+
+    One row for each source reaches the driver, as the mixture's weights do.
+    """
+    return {row[0]: row[1] ** exponent for row in docs.groupBy(source_col).count().collect()}
+
+
 def repetition_rates(
     counts: Mapping[str | None, int], weights: Mapping[str | None, float], total: float
 ) -> dict[str | None, float]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -82,65 +83,85 @@ def covered(lengths: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(at + lengths) > at if len(lengths) else np.empty(0, bool)
 
 
-def repetition_report(
-    docs: DataFrame, *, min_repeat: int = 10, max_repeated: float = 0.3, max_longest: float = 0.2
-) -> DataFrame:
+@dataclass(frozen=True)
+class Limits:
+    """What a kept document may repeat.
+
+    Repeated passages count from ``min_repeat`` words on. They may cover the
+    share ``max_repeated`` of a document's words, and the longest may have the
+    share ``max_longest``.
+    """
+
+    min_repeat: int = 10
+    max_repeated: float = 0.3
+    max_longest: float = 0.2
+
+
+def measure(texts: list[str | None], limits: Limits) -> dict[str, np.ndarray]:
+    """The columns of :func:`repetition_report` but ``doc_id``, for each text."""
+    words = [WORD.findall(text or "") for text in texts]
+    sizes = np.array([len(w) for w in words], dtype=np.int64)
+    starts = np.cumsum(sizes) - sizes
+    ids = np.empty(int(sizes.sum()), dtype=np.int64)
+    for start, own in zip(starts.tolist(), words, strict=True):
+        known: dict[str, int] = {}
+        ids[start : start + len(own)] = [known.setdefault(w, start + len(known)) for w in own]
+    longest = longest_repeats(ids)
+
+    def per_text(values: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
+        total = np.zeros(len(sizes), dtype=np.int64)
+        if len(values):
+            total[sizes > 0] = how.reduceat(values.astype(np.int64), starts[sizes > 0])
+        return total
+
+    repeat_words = per_text(covered(np.where(longest >= WINDOW, WINDOW, 0)))
+    fraction = per_text(covered(np.where(longest >= limits.min_repeat, longest, 0))) / np.maximum(sizes, 1)
+    top = per_text(longest, np.maximum)
+    failed = (sizes < 50) | (100 * repeat_words > 50 * sizes)
+    too_long = (top >= limits.min_repeat) & (top > limits.max_longest * sizes)
+    return {
+        "n_words": sizes,
+        "word_chars": np.array([sum(map(len, own)) for own in words], dtype=np.int64),
+        "n_symbols": np.array([len(SYMBOLS.findall(text or "")) for text in texts], dtype=np.int64),
+        "n_dup_lines": np.array([repeated_lines(text or "") for text in texts], dtype=np.int64),
+        "n_repeat_words": repeat_words,
+        "base_failed": failed,
+        "repeated_fraction": fraction,
+        "longest_repeat": top,
+        "kept": ~failed & (fraction <= limits.max_repeated) & ~too_long,
+    }
+
+
+def repetition_report(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Measure every document and decide which ones to keep.
 
     Returns ``doc_id``, the base counts (``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``), ``base_failed``,
-    ``repeated_fraction`` (share of words in repeated passages of at least
-    ``min_repeat`` words), ``longest_repeat`` in words, and ``kept``.
+    ``repeated_fraction`` (share of words in repeated passages),
+    ``longest_repeat`` in words, and ``kept``.
 
     ``base_failed`` holds for under 50 words, or if over half of the words lie
     in three-word windows that occur twice or more. Other documents are kept
-    unless ``repeated_fraction`` exceeds ``max_repeated`` or the longest
-    repeat exceeds ``max_longest`` of the words. NULL and empty texts have no
-    words and fail; repeated rows are judged alike; an empty table gives no rows.
+    within ``limits``. NULL and empty texts have no words and fail; repeated
+    rows are judged alike; an empty table gives no rows.
     """
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            words = [WORD.findall(text) for text in texts]
-            sizes = np.array([len(w) for w in words], dtype=np.int64)
-            starts = np.cumsum(sizes) - sizes
-            ids = np.empty(int(sizes.sum()), dtype=np.int64)
-            for start, own in zip(starts.tolist(), words, strict=True):
-                known: dict[str, int] = {}
-                ids[start : start + len(own)] = [known.setdefault(w, start + len(known)) for w in own]
-            longest = longest_repeats(ids)
-            in_windows = covered(np.where(longest >= WINDOW, WINDOW, 0))
-            in_passages = covered(np.where(longest >= min_repeat, longest, 0))
-
-            def per_doc(values: np.ndarray, how: np.ufunc = np.add) -> np.ndarray:
-                total = np.zeros(len(sizes), dtype=np.int64)
-                if len(values):
-                    total[sizes > 0] = how.reduceat(values.astype(np.int64), starts[sizes > 0])
-                return total
-
-            repeat_words = per_doc(in_windows)
-            fraction = per_doc(in_passages) / np.maximum(sizes, 1)
-            top = per_doc(longest, np.maximum)
-            failed = (sizes < 50) | (100 * repeat_words > 50 * sizes)
-            long_repeat = (top >= min_repeat) & (top > max_longest * sizes)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes),
-                    pa.array([sum(map(len, own)) for own in words], pa.int64()),
-                    pa.array([len(SYMBOLS.findall(text)) for text in texts], pa.int64()),
-                    pa.array([repeated_lines(text) for text in texts], pa.int64()),
-                    pa.array(repeat_words),
-                    pa.array(failed),
-                    pa.array(fraction),
-                    pa.array(top),
-                    pa.array(~failed & (fraction <= max_repeated) & ~long_repeat),
-                ],
-                [column.split()[0] for column in _RESULT.split(", ")],
-            )
-
-    return doc_columns(docs).mapInArrow(measure, _RESULT)
+            found = measure(batch.column("text").to_pylist(), limits)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
+
+    return doc_columns(docs).mapInArrow(report, _RESULT)
+
+
+def without_repetitive(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs`` that :func:`repetition_report` would keep, in one pass without a join."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield batch.filter(pa.array(measure(batch.column("text").to_pylist(), limits)["kept"]))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def repeated_lines(text: str) -> int:

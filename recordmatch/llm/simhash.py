@@ -133,7 +133,11 @@ def near_duplicate_groups(
     )
 
 
-def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that represent their group: those with its smallest ``doc_id``."""
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+def one_of_each_group(docs: DataFrame, *, words_per_shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of each group of near-duplicates.
+
+    Rows that share that ``doc_id``, and rows without one, all stay.
+    """
+    groups = near_duplicate_groups(docs, words_per_shingle=words_per_shingle, max_distance=max_distance)
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti")

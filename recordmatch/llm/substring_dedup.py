@@ -16,6 +16,7 @@ symbols lead to the repeated passages, which are then verified in full. See
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 import numpy as np
@@ -28,13 +29,15 @@ from recordmatch.llm.passages import pair_name, remove_repeated, window_names
 #: longer, so that fewer are shared by chance, but leave windows fewer symbols to agree on.
 ROUNDS = 3
 _PLACE = np.uint64(0xFFFFFFFF)
+_SPACED_WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
 class WordScan:
     """Texts as words, side by side."""
 
-    def __init__(self, texts: list[bytes], length: int) -> None:
-        self.words, self.length = [text.split() for text in texts], length
+    def __init__(self, texts: list[bytes], length: int, *, layout: bool = False) -> None:
+        self.texts, self.length, self.layout = texts, length, layout
+        self.words = [text.split() for text in texts]
         self.sizes = np.array([len(own) for own in self.words], dtype=np.int64)
         every = chain.from_iterable(self.words)
         self.symbols = np.fromiter(map(xxhash.xxh64_intdigest, every), np.uint64, int(self.sizes.sum()))
@@ -99,21 +102,27 @@ class WordScan:
         return begins, place[np.minimum(low, len(names))], place[np.maximum(high, 0)]
 
     def kept(self, text: int, keep: np.ndarray) -> bytes:
-        return b" ".join([word for word, stays in zip(self.words[text], keep.tolist(), strict=True) if stays])
+        words = self.words[text]
+        if self.layout:
+            if keep.all():
+                return self.texts[text]
+            words = _SPACED_WORD.findall(self.texts[text])
+        return (b"" if self.layout else b" ").join([w for w, stays in zip(words, keep.tolist(), strict=True) if stays])
 
 
-def remove_repeated_passages(docs: DataFrame, *, length: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, *, length: int = 20, layout: bool = False) -> DataFrame:
     """Remove words in passages of ``length`` words that also start earlier.
 
     A word goes if a window of ``length`` consecutive words covers it whose
     words also start earlier: in a smaller ``doc_id``, or before it in the
     same document. The first occurrence stays. Windows are judged on the
     input and never cross documents. Returns the columns of ``docs`` with
-    ``text`` as the remaining words joined by one space, and ``removal``, see
+    ``text`` as the remaining words joined by one space, or with ``layout`` by
+    the white space that followed them, and ``removal``, see
     :func:`passages.remove_repeated`. NULL and empty texts have no words;
     equal rows that share a ``doc_id`` are one place and all stay. Rows
     without ``doc_id`` lose nothing.
     """
     if length < 4:
         raise ValueError("length must be at least 4")
-    return remove_repeated(docs, lambda texts: WordScan(texts, length), length, keep_first=True)
+    return remove_repeated(docs, lambda texts: WordScan(texts, length, layout=layout), length, keep_first=True)

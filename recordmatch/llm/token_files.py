@@ -12,7 +12,6 @@ A written corpus is a folder of file pairs, one pair for each range of ids:
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordmatch.llm.common import doc_columns, small_batches
+from recordmatch.llm.common import doc_columns, open_store, small_batches
 from recordmatch.llm.tokens import Encoder
 from recordmatch.sources.store import output_root, write_table
 
@@ -34,12 +33,6 @@ _MANIFEST = "tokens string, documents string, first_doc long, n_documents long,
 _INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The store and the path within it of a plain path or a URI."""
-    local = re.match(r"(?:file:)?/*(/.*)", path)
-    return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(path)
-
-
 class TokenWriter:
     """Writes one file pair; documents come in their final order."""
 
@@ -50,7 +43,7 @@ class TokenWriter:
         )
         self._sinks = []
         for path in (tokens, documents):
-            store, inner = _open(path)
+            store, inner = open_store(path)
             store.create_dir(inner.rpartition("/")[0], recursive=True)
             self._sinks.append(store.open_output_stream(inner))
         self._tokens = ipc.new_file(self._sinks[0], self._schema)
@@ -94,7 +87,7 @@ class TokenReader:
     """Random access to one tokens file."""
 
     def __init__(self, path: str) -> None:
-        store, inner = _open(path)
+        store, inner = open_store(path)
         local = isinstance(store, fs.LocalFileSystem)
         self._file = ipc.open_file(pa.memory_map(inner) if local else store.open_input_file(inner))
         self.length = self._file.schema.field("ids").type.list_size
@@ -170,7 +163,7 @@ def read_documents(spark: SparkSession, manifest: DataFrame) -> DataFrame:
         for batch in batches:
             for file in batch.to_pylist():
                 reader = TokenReader(file["tokens"])
-                store, inner = _open(file["documents"])
+                store, inner = open_store(file["documents"])
                 with store.open_input_file(inner) as source:
                     index = ipc.open_file(source)
                     for part in (index.get_batch(i) for i in range(index.num_record_batches)):

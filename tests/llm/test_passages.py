@@ -88,3 +88,10 @@ def test_empty_table_and_missing_ids(docs, spark):
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None)]
     left = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), length=4).collect()
     assert sorted(r.text for r in left) == ["", *["a b c d e f"] * 3]
+
+
+def test_layout_is_kept(spark):
+    rows = [(1, "a b\nc  d e\n"), (2, "x\ny a b c d e\n\nz ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in remove_repeated_passages(docs, length=5, layout=True).collect()}
+    assert left == {1: "a b\nc  d e\n", 2: "x\ny z "}
