@@ -64,7 +64,7 @@ class WordScan:
                 least = np.r_[names & ~_PLACE | np.arange(len(names), dtype=np.uint64), ~np.uint64(0)]
                 bounds = np.stack([low[done], high[done]], axis=1).ravel()
                 symbol = (np.minimum.reduceat(least, bounds)[::2] & _PLACE).astype(np.int64)
-                core[window[done]] = names[symbol] + np.uint64(level)
+                core[window[done]] = self._with_neighbours(names, spans, symbol) if level else names[symbol]
                 anchor[window[done]] = symbol * (ROUNDS + 2) + level
             if done.all():
                 return core, anchor
@@ -76,6 +76,16 @@ class WordScan:
             window, low, high = window[~done], new_low[~done], new_high[~done]
         return core, anchor
 
+    def _with_neighbours(self, names: np.ndarray, spans: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The symbols' names with the words on either side.
+
+        From the first round on, each window has given up the outermost words, so
+        both neighbours lie within it. They tell apart many symbols that occur
+        in different places by chance.
+        """
+        first = (np.cumsum(spans) - spans)[symbol]
+        return pair_name(pair_name(self.symbols[first - 1], names[symbol]), self.symbols[first + spans[symbol]])
+
     def _round(
         self, level: int, names: np.ndarray, spans: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
