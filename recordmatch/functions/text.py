@@ -86,12 +86,12 @@ def char_tokens(text: str | Column) -> Column:
 def char_ngrams(text: str | Column, n: int = 2) -> Column:
     """Every substring of ``n`` consecutive characters, in order, repeats kept.
 
-    A zero-width look-ahead match yields each overlapping window; texts shorter
-    than ``n`` give ``[]``.
+    A look-ahead captures the window and the match itself takes one character,
+    which keeps characters above U+FFFF whole; texts shorter than ``n`` give ``[]``.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    return F.regexp_extract_all(_col(text), F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
+    return F.regexp_extract_all(_col(text), F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
 
 
 def spaced_ngrams(tokens: str | Column, n: int = 2) -> Column:

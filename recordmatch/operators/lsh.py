@@ -67,22 +67,6 @@ def band_spec_for(
     return BandSpec(bands=bands, rows=rows)
 
 
-def sharper_specs(threshold: float, miss_rate: float = 1e-5, steps: tuple[float, ...] = (1.0, 1.6, 2.0, 2.4)) -> list[BandSpec]:
-    """Banding layouts of increasing selectivity with the same miss rate.
-
-    More rows per band make pairs below the threshold far less likely to
-    collide, at the price of more bands (more hashing). The first layout is
-    :func:`band_spec_for`'s default.
-    """
-    base = band_spec_for(threshold, miss_rate)
-    specs = []
-    for f in steps:
-        spec = band_spec_for(threshold, miss_rate, rows=max(base.rows, round(base.rows * f)))
-        if spec not in specs:
-            specs.append(spec)
-    return specs
-
-
 def _coefficients(num_hashes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
     a = rng.integers(1, 2**63, size=num_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -32,12 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordmatch.functions.text import match_text, shingles
-from recordmatch.operators.lsh import BandSpec, band_keys, sharper_specs
-
-# Candidate budget: raw band collisions allowed per searched text before a
-# sharper banding layout is tried.
-COLLISIONS_PER_TEXT = 50
-
+from recordmatch.operators.lsh import BandSpec, band_keys, band_spec_for
 
 def jaccard_distance(a: str | Column, b: str | Column) -> Column:
     """``1 - |A∩B| / |A∪B|`` of two distinct-element arrays, in double precision."""
@@ -73,17 +68,6 @@ class TextGroups:
     reps: DataFrame
     texts: DataFrame
     n: int = 2
-    n_texts: int = 0
-    n_windows: int = 0
-    bytes_per_char: float = 4.0
-
-    @property
-    def set_bytes(self) -> int:
-        """Upper estimate of the in-memory size of all shingle sets: per
-        shingle an 8-byte slot plus its UTF-8 bytes rounded up to 8, per text
-        a row header."""
-        per_shingle = 8 + ((int(self.n * self.bytes_per_char + 0.999) + 7) // 8) * 8
-        return self.n_texts * 48 + self.n_windows * per_shingle
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -124,23 +108,8 @@ def text_groups(records: DataFrame, id_col: str, text: Column, n: int = 2) -> Te
     members = materialize(
         keyed.join(groups, "text").select("id", "gid", "group_size", windows.alias("n_windows"))
     )
-    searched = groups.where(windows > 0)
-    stats = searched.agg(
-        F.count(F.lit(1)).alias("t"),
-        F.coalesce(F.sum(windows), F.lit(0)).alias("w"),
-        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"),
-        F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars"),
-    ).first()
-    texts = spread(searched.select("gid", "text"))
-    return TextGroups(
-        members=members,
-        reps=shingled(texts, n),
-        texts=texts,
-        n=n,
-        n_texts=int(stats["t"]),
-        n_windows=int(stats["w"]),
-        bytes_per_char=(stats["bytes"] / stats["chars"]) if stats["chars"] else 1.0,
-    )
+    texts = spread(groups.where(windows > 0).select("gid", "text"))
+    return TextGroups(members=members, reps=shingled(texts, n), texts=texts, n=n)
 
 
 def shingled(texts: DataFrame, n: int) -> DataFrame:
@@ -155,93 +124,13 @@ def written_band_keys(reps: DataFrame, spec: BandSpec, seed: int) -> DataFrame:
     return materialize(band_keys(reps, "gid", "shingles", spec, seed, carry=("n_shingles",)))
 
 
-def _collisions(left: DataFrame, right: DataFrame | None = None) -> int:
-    """Raw pair collisions over all band buckets (before de-duplication)."""
-    lc = left.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("l"))
-    if right is None:
-        load = lc.select((F.col("l") * (F.col("l") - 1) / 2).alias("p"))
-    else:
-        rc = right.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("r"))
-        load = lc.join(rc, ["band", "band_key"]).select((F.col("l") * F.col("r")).alias("p"))
-    return int(load.agg(F.coalesce(F.sum("p"), F.lit(0))).first()[0])
-
-
-def _sample(reps: DataFrame, fraction: float, seed: int) -> DataFrame:
-    if fraction >= 1.0:
-        return reps
-    cut = int(fraction * 1_000_000)
-    return reps.where(F.pmod(F.xxhash64(F.lit(seed), F.col("gid")), F.lit(1_000_000)) < cut)
-
-
-def choose_spec(
-    reps: DataFrame,
-    threshold: float,
-    seed: int = 1,
-    other: DataFrame | None = None,
-    sample_size: int = 4_000,
-    skip: int = 0,
-) -> BandSpec:
-    """The first banding layout whose estimated bucket collisions fit the budget.
-
-    Each layout of :func:`~recordmatch.operators.lsh.sharper_specs` misses a
-    true pair with the same small probability; a sharper one costs more
-    hashing but produces far fewer candidates when many texts sit just
-    outside the threshold (short, templated texts). Collisions are counted
-    on a deterministic hash sample of about ``sample_size`` texts per side
-    and scaled by the square of the sampling fraction, so the choice costs a
-    small fixed amount whatever the table size; the last layout is the
-    fallback.
-    """
-    specs = sharper_specs(threshold)
-    n_left = reps.count()
-    n_right = other.count() if other is not None else 0
-    texts = max(n_left + n_right, 1)
-    fraction = min(1.0, sample_size / texts)
-    left = _sample(reps, fraction, seed)
-    right = _sample(other, fraction, seed) if other is not None else None
-    for spec in specs[skip:-1]:
-        lk = band_keys(left, "gid", "shingles", spec, seed)
-        rk = band_keys(right, "gid", "shingles", spec, seed) if right is not None else None
-        if _collisions(lk, rk) / (fraction * fraction) <= COLLISIONS_PER_TEXT * texts:
-            return spec
-    return specs[-1]
-
-
-def _searched_keys(
-    reps: DataFrame, threshold: float, seed: int = 1, other: DataFrame | None = None, texts: int | None = None,
-    sample_size: int = 200_000,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Band keys under the default layout if its bucket load fits the
-    budget, else under the layout :func:`choose_spec` picks.
-
-    The load is counted on the keys of a deterministic hash sample of about
-    ``sample_size`` texts (all of them on smaller tables) and scaled by the
-    square of the sampling fraction, so checking never shuffles the whole
-    key table. ``texts`` is the number of searched texts, counted if not given.
-    """
-    specs = sharper_specs(threshold)
-    keys = written_band_keys(reps, specs[0], seed)
-    other_keys = written_band_keys(other, specs[0], seed) if other is not None else None
-    if texts is None:
-        texts = reps.count() + (other.count() if other is not None else 0)
-    fraction = min(1.0, sample_size / max(texts, 1))
-    sampled = _sample(keys, fraction, seed)
-    sampled_other = _sample(other_keys, fraction, seed) if other_keys is not None else None
-    load = _collisions(sampled, sampled_other) / (fraction * fraction)
-    if len(specs) == 1 or load <= COLLISIONS_PER_TEXT * max(texts, 1):
-        return keys, other_keys
-    spec = choose_spec(reps, threshold, seed, other, skip=1)
-    return written_band_keys(reps, spec, seed), (written_band_keys(other, spec, seed) if other is not None else None)
-
-
-def candidate_pairs(
-    reps: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1, texts: int | None = None
-) -> DataFrame:
+def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1) -> DataFrame:
     """Unordered candidate pairs ``(gid_a < gid_b)`` that share a band key.
 
-    Without ``spec`` the banding layout is chosen as in :func:`_searched_keys`.
+    The banding layout is ``spec``, by default the threshold's own. Whether two
+    texts become a candidate depends on them alone, not on the rest of the table.
     """
-    keys = written_band_keys(reps, spec, seed) if spec is not None else _searched_keys(reps, threshold, seed, texts=texts)[0]
+    keys = written_band_keys(reps, spec or band_spec_for(threshold), seed)
     a, b = keys.alias("a"), keys.alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
@@ -253,13 +142,10 @@ def candidate_pairs(
 
 
 def cross_candidate_pairs(
-    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1, texts: int | None = None
+    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1
 ) -> DataFrame:
     """Candidate pairs ``(gid_a from left, gid_b from right)`` sharing a band key."""
-    if spec is not None:
-        ka, kb = written_band_keys(left, spec, seed), written_band_keys(right, spec, seed)
-    else:
-        ka, kb = _searched_keys(left, threshold, seed, right, texts)
+    ka, kb = (written_band_keys(side, spec or band_spec_for(threshold), seed) for side in (left, right))
     a, b = ka.alias("a"), kb.alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
@@ -269,48 +155,27 @@ def cross_candidate_pairs(
     return a.join(b, cond).select(F.col("a.gid").alias("gid_a"), F.col("b.gid").alias("gid_b")).distinct()
 
 
-# Largest estimated size of the shingle sets broadcast for verification.
-BROADCAST_SETS_BYTES = 128 << 20
-
-
-def verify_pairs(
-    cands: DataFrame, left: DataFrame, right: DataFrame, threshold: float, n: int = 2, set_bytes: int | None = None
-) -> DataFrame:
+def verify_pairs(cands: DataFrame, left: DataFrame, right: DataFrame, threshold: float, n: int = 2) -> DataFrame:
     """Keep candidates whose exact distance is below ``threshold``.
 
-    ``left`` and ``right`` are ``(gid, text)`` tables. When ``set_bytes``,
-    the measured size of both sides' shingle sets, fits
-    :data:`BROADCAST_SETS_BYTES`, the sets are built once, broadcast, and
-    the candidates are scored where they lie, spread over all cores.
-    Otherwise (or when the size is unknown) the texts travel to the
-    candidates through shuffles, several times smaller than their shingle
-    arrays, and the shingles are rebuilt on arrival.
+    ``left`` and ``right`` are ``(gid, text)`` tables. Spark picks the joins by
+    size and splits a text with very many candidates. The joined rows are then
+    dealt out evenly, as scoring them costs far more than their bytes suggest.
     """
-    if set_bytes is not None and set_bytes <= BROADCAST_SETS_BYTES:
-        sa = F.broadcast(shingled(left, n).select(F.col("gid").alias("gid_a"), F.col("shingles").alias("sh_a")))
-        sb = F.broadcast(shingled(right, n).select(F.col("gid").alias("gid_b"), F.col("shingles").alias("sh_b")))
-        scored = spread_rows(cands).join(sa, "gid_a").join(sb, "gid_b").select(
-            "gid_a", "gid_b", jaccard_distance("sh_a", "sh_b").alias("text_distance")
-        )
-    else:
-        # Scoring is CPU-heavy but small in bytes, so the joins get a fixed
-        # key partitioning (never packed into a few tasks) of at least one
-        # partition per core or the session's shuffle partition count.
-        spark = cands.sparkSession
-        parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a")).repartition(parts, "gid_a")
-        rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b")).repartition(parts, "gid_b")
-        with_a = cands.repartition(parts, "gid_a").join(la, "gid_a")
-        scored = with_a.repartition(parts, "gid_b").join(rb, "gid_b").select(
-            "gid_a", "gid_b", jaccard_distance(shingles("t_a", n), shingles("t_b", n)).alias("text_distance")
-        )
+    la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a"))
+    rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b"))
+    scored = spread_rows(cands.join(la, "gid_a").join(rb, "gid_b")).select(
+        "gid_a", "gid_b", jaccard_distance(shingles("t_a", n), shingles("t_b", n)).alias("text_distance")
+    )
     return scored.where(F.col("text_distance") < F.lit(threshold))
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over one partition per core (a fixed-count
-    repartition, which adaptive execution leaves as asked)."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    """Deal ``df`` out evenly over the session's shuffle partitions, one per core at least."""
+    spark = df.sparkSession
+    return df.repartition(
+        max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    )
 
 
 def group_pairs(groups: TextGroups, threshold: float, spec: BandSpec | None = None, seed: int = 1) -> DataFrame:
@@ -318,12 +183,18 @@ def group_pairs(groups: TextGroups, threshold: float, spec: BandSpec | None = No
 
     Written once: clustering and pair expansion both read it.
     """
-    cands = candidate_pairs(groups.reps, threshold, spec, seed, groups.n_texts)
-    return materialize(verify_pairs(cands, groups.texts, groups.texts, threshold, groups.n, groups.set_bytes))
+    cands = candidate_pairs(groups.reps, threshold, spec, seed)
+    return materialize(verify_pairs(cands, groups.texts, groups.texts, threshold, groups.n))
 
 
-def expand_self_pairs(groups: TextGroups, rep_pairs: DataFrame, symmetric: bool = True) -> DataFrame:
-    """Turn group-level pairs into record pairs ``(id_a, id_b, text_distance)``."""
+def expand_self_pairs(
+    groups: TextGroups, rep_pairs: DataFrame, symmetric: bool = True, same: Column | None = None
+) -> DataFrame:
+    """Turn group-level pairs into record pairs ``(id_a, id_b, text_distance)``.
+
+    Records with one text get ``same`` as their distance, by default 0.
+    """
+    same = F.lit(0.0) if same is None else same
     members = groups.members
     ma = members.select(F.col("gid").alias("gid_a"), F.col("id").alias("x"))
     mb = members.select(F.col("gid").alias("gid_b"), F.col("id").alias("y"))
@@ -333,7 +204,7 @@ def expand_self_pairs(groups: TextGroups, rep_pairs: DataFrame, symmetric: bool
     multi = members.where((F.col("group_size") > 1) & (F.col("n_windows") > 0)).select("gid", "id")
     x, y = multi.alias("x"), multi.alias("y")
     within = x.join(y, (F.col("x.gid") == F.col("y.gid")) & (F.col("x.id") < F.col("y.id"))).select(
-        F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(0.0).alias("text_distance")
+        F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), same.alias("text_distance")
     )
     pairs = cross.unionByName(within)
     return mirror(pairs) if symmetric else pairs
@@ -427,8 +298,8 @@ def cross_match(
     """
     lg = text_groups(left, left_id, left_text, n)
     rg = text_groups(right, right_id, right_text, n)
-    cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed, lg.n_texts + rg.n_texts)
-    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n, lg.set_bytes + rg.set_bytes)
+    cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed)
+    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n)
     lm = lg.members.select(F.col("gid").alias("gid_a"), F.col("id").alias(left_id))
     rm = rg.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right_id))
     return rep_pairs.join(lm, "gid_a").join(rm, "gid_b").select(left_id, right_id, "text_distance")
@@ -444,8 +315,9 @@ def nearest_texts(groups: TextGroups, spec: BandSpec, seed: int = 1) -> DataFram
     shingle with, found through per-shingle minima (an aggregation, so a
     shingle held by millions of texts is combined map-side).
     """
-    cands = candidate_pairs(groups.reps, 1.0, spec, seed, groups.n_texts)
-    scored = verify_pairs(cands, groups.texts, groups.texts, 1.0, groups.n, groups.set_bytes)
+    cands = candidate_pairs(groups.reps, 1.0, spec, seed)
+    # Written once: the nearest texts and those that have none both read it.
+    scored = materialize(verify_pairs(cands, groups.texts, groups.texts, 1.0, groups.n))
     both = mirror(scored.select(F.col("gid_a").alias("id_a"), F.col("gid_b").alias("id_b"), "text_distance"))
     best = both.groupBy(F.col("id_a").alias("gid")).agg(
         F.min(F.struct(F.col("text_distance").alias("d"), F.col("id_b").alias("o"))).alias("b")
@@ -464,7 +336,7 @@ def nearest_texts(groups: TextGroups, spec: BandSpec, seed: int = 1) -> DataFram
     )
     fallback = verify_pairs(
         partner.select(F.col("gid").alias("gid_a"), F.col("o").alias("gid_b")),
-        groups.texts, groups.texts, 1.0001, groups.n, groups.set_bytes,
+        groups.texts, groups.texts, 1.0001, groups.n,
     ).select(F.col("gid_a").alias("gid"), F.struct(F.col("text_distance").alias("d"), F.col("gid_b").alias("o")).alias("b"))
     return best.unionByName(fallback).select("gid", F.col("b.o").alias("other"), F.col("b.d").alias("distance"))
 

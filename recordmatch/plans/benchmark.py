@@ -22,7 +22,7 @@ from recordmatch.functions.corrupt import (
     seeded_hash,
     uniform_int,
 )
-from recordmatch.operators.similarity import duplicate_pairs as pairs_of
+from recordmatch.operators.similarity import self_match
 from recordmatch.plans.evaluation import score_pairs
 from recordmatch.sources import synthetic
 from recordmatch.sources.tables import contacts, read_table, unique_contacts
@@ -75,8 +75,8 @@ def inject_duplicates(spark: SparkSession, folder: str, tiers: tuple[int, int, i
 def customer_benchmark_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the matcher on the customer-based benchmark."""
     bench = inject_duplicates(spark, folder)
-    pairs = pairs_of(bench, "client_id", list(synthetic.FIELDS), symmetric=False)
-    return score_pairs(pairs, bench).select("true_pairs", "found_pairs", "true_found", "precision", "recall")
+    groups, rep_pairs = self_match(bench, "client_id", list(synthetic.FIELDS))
+    return score_pairs(groups, rep_pairs, bench).select("true_pairs", "found_pairs", "true_found", "precision", "recall")
 
 
 def _unique(spark: SparkSession, folder: str, field: str) -> DataFrame:

@@ -124,13 +124,16 @@ def nearest_neighbor(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- catalogue
 
 
-def _table_matches(spark: SparkSession, folder: str, table: str, id_col: str, cols: list[str], n: int = 2):
+def _table_matches(spark: SparkSession, folder: str, table: str, id_col: str, cols: list[str], n: int = 2, spec=None):
     records = read_table(spark, folder, table).dropDuplicates([id_col])
-    return self_match(records, id_col, cols, THRESHOLD, n=n)
+    return self_match(records, id_col, cols, THRESHOLD, n=n, spec=spec)
 
 
 PART_FIELDS = ["p_name", "p_brand", "p_type"]
 CUSTOMER_FIELDS = ["c_name", "c_mktsegment"]
+# Customer texts are numbered names that differ in a digit or two, just outside
+# the threshold; 24 rows per band keep most of those from colliding.
+CUSTOMER_SPEC = band_spec_for(THRESHOLD, rows=24)
 
 
 def part_catalog_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,10 +152,13 @@ def part_catalog_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def customer_name_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate customers by name and segment: their group, its size and
     each customer's distance to its closest direct match."""
-    groups, rep_pairs = _table_matches(spark, folder, "customer", "c_custkey", CUSTOMER_FIELDS)
+    groups, rep_pairs = _table_matches(spark, folder, "customer", "c_custkey", CUSTOMER_FIELDS, spec=CUSTOMER_SPEC)
     clusters = with_cluster_size(clusters_from_groups(groups, rep_pairs))
-    pairs = expand_self_pairs(groups, rep_pairs, symmetric=True)
-    nearest = pairs.groupBy(F.col("id_a").alias("id")).agg(F.min("text_distance").alias("nearest"))
+    ends = rep_pairs.select(F.explode(F.array("gid_a", "gid_b")).alias("gid"), "text_distance")
+    closest = ends.groupBy("gid").agg(F.min("text_distance").alias("other_text"))
+    # A record that shares its text with another is at distance 0 from it.
+    distance = F.when(F.col("group_size") > 1, 0.0).otherwise(F.col("other_text")).alias("nearest")
+    nearest = groups.members.join(closest, "gid", "left").select("id", distance)
     return clusters.join(nearest, "id").select(
         F.col("id").alias("c_custkey"), "min_id", F.col("size").cast("bigint"), "nearest"
     )

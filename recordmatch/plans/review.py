@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from recordmatch.functions.text import match_text
 from recordmatch.operators.graph import connected_components
-from recordmatch.operators.similarity import expand_self_pairs, jaccard_distance, mirror
+from recordmatch.operators.pair_counts import count_pairs, count_pairs_by
+from recordmatch.operators.similarity import expand_self_pairs, group_edges, jaccard_distance, mirror
 from recordmatch.plans.matching import (
     clusters_from_groups,
     contact_matches,
@@ -62,9 +63,20 @@ def pair_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` ordered matching pairs by ``(id_a, id_b)``: a repeatable
-    preview (a top-k, so each task keeps only its own first ``n`` rows)."""
-    pairs = mirror(_unordered_pairs(spark, folder))
-    return pairs.orderBy("id_a", "id_b").limit(n)
+    preview. Only the ``n`` smallest matched records can begin such a pair, so
+    only their partners are listed."""
+    groups, rep_pairs = contact_matches(spark, folder)
+    members = groups.members.where("n_windows > 0").select("id", "gid", "group_size")
+    near = mirror(rep_pairs.select(F.col("gid_a").alias("id_a"), F.col("gid_b").alias("id_b"), "text_distance"))
+    repeated = members.where("group_size > 1 AND id = gid")
+    texts = near.select(F.col("id_a").alias("gid"), F.col("id_b").alias("other"), "text_distance").unionByName(
+        repeated.select("gid", F.col("gid").alias("other"), F.lit(0.0).alias("text_distance"))
+    )
+    first = members.join(texts.select("gid").distinct(), "gid").orderBy("id").limit(n).select("gid", F.col("id").alias("id_a"))
+    partners = members.select(F.col("gid").alias("other"), F.col("id").alias("id_b"))
+    # ``first`` holds at most n rows, so it is safe to broadcast.
+    pairs = texts.join(F.broadcast(first), "gid").join(partners, "other").where("id_a != id_b")
+    return pairs.select("id_a", "id_b", "text_distance").orderBy("id_a", "id_b").limit(n)
 
 
 def unordered_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +93,9 @@ def unordered_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def connected_components_of_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Component labels (smallest vertex id) of the match edge table."""
-    edges = _unordered_pairs(spark, folder).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-    return connected_components(edges)
+    """Component labels (smallest vertex id) of the match edges. Records with
+    one text are linked as a star, which connects what all their pairs would."""
+    return connected_components(group_edges(*contact_matches(spark, folder)))
 
 
 def deduplicated_contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,10 +171,13 @@ def cluster_spread(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("min_id")
         .agg(F.max(jaccard_distance("sx", "sy")).alias("max_text"))
     )
-    unordered = expand_self_pairs(groups, rep_pairs, symmetric=False)
-    direct = unordered.join(clusters.select(F.col("client_id").alias("id_a"), "min_id"), "id_a").groupBy(
-        "min_id"
-    ).agg(F.count(F.lit(1)).alias("direct_pairs"))
+    # Both ends of a pair lie in one cluster, named here by one of its records.
+    ends = clusters.select(F.col("client_id").alias("gid_a"), "min_id")
+    sizes_of = groups.members.where("id = gid").select("gid", F.col("group_size").alias("m"))
+    across = rep_pairs.join(sizes_of.toDF("gid_a", "m_a"), "gid_a").join(sizes_of.toDF("gid_b", "m_b"), "gid_b")
+    within = sizes_of.where("m > 1").select(F.col("gid").alias("gid_a"), F.expr("m * (m - 1) div 2").alias("pairs"))
+    counted = across.select("gid_a", (F.col("m_a") * F.col("m_b")).alias("pairs")).unionByName(within)
+    direct = counted.join(ends, "gid_a").groupBy("min_id").agg(F.sum("pairs").alias("direct_pairs"))
     return (
         sizes.join(far, "min_id", "left")
         .join(direct, "min_id", "left")
@@ -171,45 +186,26 @@ def cluster_spread(spark: SparkSession, folder: str) -> DataFrame:
             F.col("size").cast("bigint"),
             F.coalesce("max_text", F.lit(0.0)).alias("max_distance"),
             F.coalesce("direct_pairs", F.lit(0)).cast("bigint").alias("direct_pairs"),
-            (F.col("size") * (F.col("size") - 1) / 2).cast("bigint").alias("all_pairs"),
+            F.expr("size * (size - 1) div 2").alias("all_pairs"),
         )
     )
 
 
-def _pairs_with(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
-    pairs = _unordered_pairs(spark, folder)
-    recs = unique_contacts(spark, folder, ["client_id", *cols])
-    a = recs.select(F.col("client_id").alias("id_a"), *[F.col(c).alias(f"{c}_a") for c in cols])
-    b = recs.select(F.col("client_id").alias("id_b"), *[F.col(c).alias(f"{c}_b") for c in cols])
-    return pairs.join(a, "id_a").join(b, "id_b")
-
-
 def pair_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Matched pairs per hundredth of distance, and how many are true pairs."""
-    pairs = _pairs_with(spark, folder, ["duplicate_id"])
-    return (
-        pairs.select(
-            F.floor(F.col("text_distance") * 100).cast("int").alias("bucket"),
-            (F.col("duplicate_id_a") == F.col("duplicate_id_b")).alias("same"),
-        )
-        .groupBy("bucket")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("pairs"),
-            F.count(F.when(F.col("same"), 1)).cast("bigint").alias("true_pairs"),
-        )
-    )
+    groups, rep_pairs = contact_matches(spark, folder)
+    truth = unique_contacts(spark, folder, ["client_id", "duplicate_id"]).toDF("id", "label")
+    counted = count_pairs(groups, rep_pairs, truth)
+    bucket = F.floor(F.col("text_distance") * 100).cast("int").alias("bucket")
+    return counted.groupBy(bucket).agg(F.sum("pairs").alias("pairs"), F.sum("true_pairs").alias("true_pairs"))
 
 
 def pairs_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Matched pairs by the (ordered) channels of their two records."""
-    pairs = _pairs_with(spark, folder, ["source"])
-    return (
-        pairs.select(
-            F.least("source_a", "source_b").alias("source_a"), F.greatest("source_a", "source_b").alias("source_b")
-        )
-        .groupBy("source_a", "source_b")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("pairs"))
-    )
+    sources = unique_contacts(spark, folder, ["client_id", "source"]).toDF("id", "source")
+    counted = count_pairs_by(*contact_matches(spark, folder), sources)
+    low, high = F.least("source_a", "source_b"), F.greatest("source_a", "source_b")
+    return counted.groupBy(low.alias("source_a"), high.alias("source_b")).agg(F.sum("pairs").alias("pairs"))
 
 
 def duplicate_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,21 +226,15 @@ def duplicate_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def field_agreement_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For matched pairs, which of the four fields agree exactly (trimmed,
     lower-cased, both present)."""
-    pairs = _pairs_with(spark, folder, list(CONTACT_FIELDS))
-
-    def agree(f: str):
-        a, b = F.lower(F.trim(F.col(f"{f}_a"))), F.lower(F.trim(F.col(f"{f}_b")))
-        return F.coalesce(a == b, F.lit(False))
-    return (
-        pairs.select(
-            agree("client_name").alias("name_agrees"),
-            agree("address").alias("address_agrees"),
-            agree("email").alias("email_agrees"),
-            agree("phone_number").alias("phone_agrees"),
-        )
-        .groupBy("name_agrees", "address_agrees", "email_agrees", "phone_agrees")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("pairs"))
-    )
+    fields = [F.lower(F.trim(name)).alias(name) for name in CONTACT_FIELDS]
+    values = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS]).select(F.col("client_id").alias("id"), *fields)
+    counted = count_pairs_by(*contact_matches(spark, folder), values)
+    names = {"client_name": "name", "address": "address", "email": "email", "phone_number": "phone"}
+    agree = [
+        F.coalesce(F.col(f"{field}_a") == F.col(f"{field}_b"), F.lit(False)).alias(f"{name}_agrees")
+        for field, name in names.items()
+    ]
+    return counted.groupBy(*agree).agg(F.sum("pairs").alias("pairs"))
 
 
 def identical_text_groups(spark: SparkSession, folder: str) -> DataFrame:

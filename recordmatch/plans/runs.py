@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmatch.functions.contact import utc_day
-from recordmatch.operators.similarity import expand_self_pairs, group_edges, mirror, self_match
+from recordmatch.operators.similarity import expand_self_pairs, group_edges, materialize, self_match
 from recordmatch.operators.graph import connected_components
 from recordmatch.plans.matching import THRESHOLD
 from recordmatch.sources.runs import StageStore
@@ -61,13 +61,16 @@ def new_duplicates_per_day(spark: SparkSession, folder: str) -> DataFrame:
     that arrived earlier (by ``received_at``, ties by client_id)."""
     records = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS, "received_at"])
     groups, rep_pairs = self_match(records, "client_id", list(CONTACT_FIELDS), THRESHOLD)
-    pairs = mirror(expand_self_pairs(groups, rep_pairs, symmetric=False))
-    arrival = records.select("client_id", "received_at")
-    a = arrival.select(F.col("client_id").alias("id_a"), F.col("received_at").alias("ra"))
-    b = arrival.select(F.col("client_id").alias("id_b"), F.col("received_at").alias("rb"))
-    earlier = (F.col("ra") < F.col("rb")) | ((F.col("ra") == F.col("rb")) & (F.col("id_a") < F.col("id_b")))
-    late_matchers = pairs.join(a, "id_a").join(b, "id_b").where(earlier).select(F.col("id_b").alias("client_id")).distinct()
-    flagged = arrival.join(late_matchers.withColumn("dup", F.lit(1)), "client_id", "left")
+    arrival = records.select(F.col("client_id").alias("id"), "received_at")
+    when = F.struct("received_at", "id")
+    members = groups.members.where("n_windows > 0").join(arrival, "id").select("gid", "id", when.alias("arrived"))
+    # A record matches an earlier one if the first arrival among its own and the near texts precedes it.
+    first = materialize(members.groupBy("gid").agg(F.min("arrived").alias("first")))
+    near = rep_pairs.select("gid_a", "gid_b").unionByName(rep_pairs.select(F.col("gid_b").alias("gid_a"), F.col("gid_a").alias("gid_b")))
+    around = near.join(first.toDF("gid_b", "first"), "gid_b").select(F.col("gid_a").alias("gid"), "first")
+    earliest = around.unionByName(first).groupBy("gid").agg(F.min("first").alias("first"))
+    late = members.join(earliest, "gid").where("first < arrived").select("id", F.lit(1).alias("dup"))
+    flagged = arrival.join(late, "id", "left")
     return flagged.groupBy(utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("arrivals"), F.count("dup").cast("bigint").alias("new_duplicates")
     )

@@ -108,11 +108,15 @@ def contact_fields(ids: DataFrame, vocab: DataFrame, seed: int = 1, names: str |
         number, F.lit(" "), F.col("_street"), F.lit(" "), F.col("_suffix"), F.lit(", "),
         F.col("_city"), F.lit(", "), F.col("_region"), F.lit(" "), postcode,
     )
+    if names:  # the email is built from the given name's first and last word
+        words = F.split(F.trim(name), r"\s+")
+        first = F.coalesce(F.get(words, F.lit(0)), F.lit(""))
+        last = F.when(F.size(words) > 1, F.element_at(words, -1)).otherwise("")
     fa, la = _ascii_local(first), _ascii_local(last)
     style = uniform_int(seed, key, "email_style", 3)
     local = (
-        F.when(style == 0, F.concat_ws(".", fa, la))
-        .when(style == 1, F.concat(F.substring(fa, 1, 1), la))
+        F.when(style == 0, F.concat_ws(".", fa, F.nullif(la, F.lit(""))))
+        .when(style == 1, F.when(F.length(la) > 0, F.concat(F.substring(fa, 1, 1), la)).otherwise(fa))
         .otherwise(F.concat(fa, (uniform_int(seed, key, "email_num", 90) + 10).cast("string")))
     )
     local = F.when(F.length(F.regexp_replace(local, "[^a-z0-9]", "")) > 0, local).otherwise(

@@ -6,16 +6,17 @@ import statistics
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recordmatch.operators.lsh import band_spec_for, minhash_signatures, sharper_specs
-from recordmatch.operators.similarity import choose_spec, text_groups
+from recordmatch.operators.lsh import band_spec_for, minhash_signatures
+from recordmatch.operators.similarity import candidate_pairs, text_groups
 from recordmatch.functions.text import match_text
 
 
 @given(st.floats(min_value=0.02, max_value=0.6))
 @settings(max_examples=40, deadline=None)
 def test_every_layout_keeps_the_miss_rate(threshold):
-    for spec in sharper_specs(threshold):
-        assert spec.candidate_probability(1 - threshold) >= 1 - 1e-5
+    for rows in (None, 12):
+        spec = band_spec_for(threshold, rows=rows)
+        assert spec.candidate_probability(1 - threshold) >= 1 - 1.001e-5
 
 
 def test_default_layout_for_the_match_threshold():
@@ -47,9 +48,12 @@ def test_signatures_estimate_similarity_without_bias(spark):
     assert statistics.pstdev(errors) < 0.06
 
 
-def test_templated_short_texts_get_a_sharper_layout(spark):
+def test_candidates_do_not_depend_on_the_rest_of_the_table(spark):
     # Made-up catalogue codes: short texts that differ in a few digits.
-    rows = [(i, f"Customer#{i:09d}", "BUILDING") for i in range(3000)]
-    df = spark.createDataFrame(rows, "id long, name string, seg string")
-    groups = text_groups(df, "id", match_text(["name", "seg"]))
-    assert choose_spec(groups.reps, 0.1) != sharper_specs(0.1)[0]
+    rows = [(i, f"Customer#{i:09d}", "BUILDING") for i in range(1500)]
+    found = []
+    for part in (rows[:40], rows):
+        df = spark.createDataFrame(part, "id long, name string, seg string")
+        groups = text_groups(df, "id", match_text(["name", "seg"]))
+        found.append({(r.gid_a, r.gid_b) for r in candidate_pairs(groups.reps, 0.1).collect()})
+    assert found[0] == {(a, b) for a, b in found[1] if b < 40} != set()

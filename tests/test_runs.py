@@ -69,3 +69,12 @@ def test_signup_parsing_rules(spark):
     assert {r["event_id"] for r in quarantine.collect()} == {3, 4, 5}
     keys = {(r["event_id"], r["key"]) for r in payload_keys(feed).collect()}
     assert (2, "Email") in keys and (1, "utm") in keys
+
+
+def test_text_after_a_payload_makes_it_invalid(spark):
+    # Made-up sign-up payloads; only the first two are one JSON object each.
+    payloads = ['{"name": "a"}', ' {"name": "b"} \n', '{"name": "a"} junk', '{"name": "a"}{"name": "b"}', '{"name": "a"}, {}', '{"n": 1}, "p": {"n": 2}', "[1]"]
+    rows = [(i, None, p) for i, p in enumerate(payloads)]
+    typed, quarantine = parse_signups(spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string"))
+    assert {r.event_id for r in typed.collect()} == {0, 1}
+    assert {r.event_id for r in quarantine.collect()} == set(range(2, len(payloads)))

@@ -111,3 +111,10 @@ def test_corruption_laws_on_contacts(spark, data_dir):
         elif kind == "middle_initial" and len(o.split()) == 2:
             first, last = o.split()
             assert a.startswith(first + " ") and a.endswith(". " + last)
+
+
+def test_emails_are_built_from_given_names(spark, data_dir):
+    rows = benchmark.customer_contacts(spark, f"{data_dir}/sf0.001").select("client_name", "email").collect()
+    assert rows and all(r.email.startswith(r.client_name[0].lower()) for r in rows)
+    digits = [r.client_name.partition("#")[2] for r in rows]
+    assert all(d in r.email for d, r in zip(digits, rows, strict=True))

@@ -52,3 +52,8 @@ def test_spaced_bigram_forms_agree(spark):
     for r in rows:
         assert r["x"] == r["y"] == r["z"]
     assert rows[0]["x"] == ["a b", "b c", "c a", "a _", "_ 9"]
+
+
+def test_ngrams_keep_characters_above_the_basic_plane_whole(spark):
+    row = spark.createDataFrame([("a\U0001f600b\nc",)], "t string").select(T.char_ngrams("t", 2).alias("g")).first()
+    assert row.g == ["a\U0001f600", "\U0001f600b", "b\n", "\nc"]
