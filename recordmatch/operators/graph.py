@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, setting it if needed.
 
-    Taken from ``spark.checkpoint.dir``; a session without one falls back to
-    a folder inside ``spark.sql.warehouse.dir``, the storage the cluster
-    already shares for tables. Never a machine-local temporary folder.
+    Taken from ``spark.checkpoint.dir``. Only a local session may do without:
+    it uses a folder inside ``spark.sql.warehouse.dir``. On a cluster a missing
+    setting raises, as no other folder is known to be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,6 +32,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -142,10 +142,16 @@ def candidate_pairs(reps: DataFrame, threshold: float, spec: BandSpec | None = N
 
 
 def cross_candidate_pairs(
-    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1
+    left: DataFrame, right: DataFrame, threshold: float, spec: BandSpec | None = None, seed: int = 1,
+    right_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Candidate pairs ``(gid_a from left, gid_b from right)`` sharing a band key."""
-    ka, kb = (written_band_keys(side, spec or band_spec_for(threshold), seed) for side in (left, right))
+    """Candidate pairs ``(gid_a from left, gid_b from right)`` sharing a band key.
+
+    ``right_keys`` are the right side's band keys, if already written.
+    """
+    spec = spec or band_spec_for(threshold)
+    ka = written_band_keys(left, spec, seed)
+    kb = right_keys if right_keys is not None else written_band_keys(right, spec, seed)
     a, b = ka.alias("a"), kb.alias("b")
     cond = (
         (F.col("a.band") == F.col("b.band"))
@@ -278,6 +284,41 @@ def duplicate_pairs(
     return expand_self_pairs(groups, rep_pairs, symmetric)
 
 
+@dataclass
+class SearchedSide:
+    """One table of a two-table search, prepared for any number of searches."""
+
+    id_col: str
+    groups: TextGroups
+    keys: DataFrame
+
+
+def searched_side(
+    df: DataFrame, id_col: str, text: Column, threshold: float = 0.1, *, n: int = 2, spec: BandSpec | None = None, seed: int = 1
+) -> SearchedSide:
+    """Group ``df`` by text and write its band keys."""
+    groups = text_groups(df, id_col, text, n)
+    return SearchedSide(id_col, groups, written_band_keys(groups.reps, spec or band_spec_for(threshold), seed))
+
+
+def match_against(
+    left: DataFrame, left_id: str, left_text: Column, right: SearchedSide, threshold: float = 0.1,
+    *, spec: BandSpec | None = None, seed: int = 1,
+) -> DataFrame:
+    """Pairs ``(left_id, right_id, text_distance)`` of ``left`` and a prepared table.
+
+    Both sides are collapsed to distinct texts first; a left text then meets
+    a right text once, however many records carry either.
+    """
+    rg, n = right.groups, right.groups.n
+    lg = text_groups(left, left_id, left_text, n)
+    cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed, right.keys)
+    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n)
+    lm = lg.members.select(F.col("gid").alias("gid_a"), F.col("id").alias(left_id))
+    rm = rg.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right.id_col))
+    return rep_pairs.join(lm, "gid_a").join(rm, "gid_b").select(left_id, right.id_col, "text_distance")
+
+
 def cross_match(
     left: DataFrame,
     left_id: str,
@@ -291,18 +332,9 @@ def cross_match(
     spec: BandSpec | None = None,
     seed: int = 1,
 ) -> DataFrame:
-    """Pairs ``(left_id, right_id, text_distance)`` across two tables.
-
-    Both sides are collapsed to distinct texts first; a left text then meets
-    a right text once, however many records carry either.
-    """
-    lg = text_groups(left, left_id, left_text, n)
-    rg = text_groups(right, right_id, right_text, n)
-    cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed)
-    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n)
-    lm = lg.members.select(F.col("gid").alias("gid_a"), F.col("id").alias(left_id))
-    rm = rg.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right_id))
-    return rep_pairs.join(lm, "gid_a").join(rm, "gid_b").select(left_id, right_id, "text_distance")
+    """Pairs ``(left_id, right_id, text_distance)`` across two tables."""
+    side = searched_side(right, right_id, right_text, threshold, n=n, spec=spec, seed=seed)
+    return match_against(left, left_id, left_text, side, threshold, spec=spec, seed=seed)
 
 
 def nearest_texts(groups: TextGroups, spec: BandSpec, seed: int = 1) -> DataFrame:

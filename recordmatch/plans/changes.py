@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from recordmatch.functions.text import match_text
 from recordmatch.operators.graph import connected_components
-from recordmatch.operators.similarity import cross_match, expand_self_pairs, self_match
-from recordmatch.plans.matching import THRESHOLD, clusters_from_groups, contact_pairs
+from recordmatch.operators.similarity import TextGroups, cross_match, expand_self_pairs, materialize, mirror, self_match
+from recordmatch.plans.matching import THRESHOLD, clusters_from_groups
+from recordmatch.plans.runs import stored_matches
+from recordmatch.sources.runs import StageStore
 from recordmatch.sources.signup import EXPECTED_KEYS, parse_signups, payload_keys
-from recordmatch.sources.store import output_root, write_result
+from recordmatch.sources.store import output_root, run_root, write_result
 from recordmatch.sources.tables import (
     CONTACT_FIELDS,
     CONTACTS_SCHEMA,
@@ -160,8 +162,8 @@ def _read_store(spark: SparkSession, ledger: DataFrame) -> DataFrame:
 
 
 def batch_load_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every listed delivery file into a fresh contact store, once each."""
-    return load_batches_exactly_once(spark, folder, os.path.join(output_root(spark), "contact_store"))
+    """Load every listed delivery file into the run's contact store, once each."""
+    return load_batches_exactly_once(spark, folder, run_root(spark, "contact_store"))
 
 
 # ---------------------------------------------------------------- change feed
@@ -202,9 +204,18 @@ def merged_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contacts_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Each client's current record after merging the change feed, written
-    as a new version of the contact table."""
-    return write_result(spark, merged_contacts(spark, folder), "contacts_current")
+    """Each client's current record after merging the change feed.
+
+    The merged table is published as the newest version of the run's contact
+    table. A later call merges into that version, so the same feed changes
+    nothing the second time.
+    """
+    store = StageStore(spark, run_root(spark, "contacts"))
+    current = store.read("current")
+    changes = read_table(spark, folder, "contact_changes")
+    if current is None:
+        current = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
+    return store.write("current", merge_changes(current, changes))
 
 
 def change_feed_ties(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,24 +246,35 @@ def incremental_cluster_update(spark: SparkSession, folder: str) -> DataFrame:
 
     The result equals a full recomputation: a pair between two unchanged
     records keeps its distance, and every pair involving a changed record is
-    searched anew.
+    searched anew. The stored matches are those of the deduplication run of
+    the same run id; without one they are made first.
     """
     before = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
     changes = read_table(spark, folder, "contact_changes")
     touched = changes.select("client_id").distinct()
     after = merge_changes(before, changes).select("client_id", *CONTACT_FIELDS)
-    old_pairs = expand_self_pairs(*self_match(before, "client_id", TEXT_FIELDS, THRESHOLD), symmetric=False)
-    kept = old_pairs.join(touched.withColumnRenamed("client_id", "id_a"), "id_a", "left_anti").join(
-        touched.withColumnRenamed("client_id", "id_b"), "id_b", "left_anti"
-    )
+    groups, text_pairs = stored_matches(StageStore(spark, run_root(spark, "dedup_run")), before)
+    kept = _edges_without(groups, text_pairs, touched)
     changed_now = after.join(touched, "client_id", "left_semi")
     fresh = _changed_pairs(changed_now, after)
-    edges = kept.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(fresh)
+    edges = kept.unionByName(fresh)
     comps = connected_components(edges)
     result = comps.select(F.col("id").alias("client_id"), F.col("component"), F.col("component").alias("min_id"))
     return write_result(spark, result, "clusters_refreshed")
 
 
+def _edges_without(groups: TextGroups, text_pairs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Edges that connect the matched records outside ``gone`` as all their pairs would.
+
+    Each text is named by its smallest record that is left.
+    """
+    left = groups.members.where("n_windows > 0").join(gone.toDF("id"), "id", "left_anti").select("gid", "id")
+    names = materialize(left.groupBy("gid").agg(F.min("id").alias("name")))
+    stars = left.join(names, "gid").where("id != name").select(F.col("id").alias("src"), F.col("name").alias("dst"))
+    across = text_pairs.join(names.toDF("gid_a", "src"), "gid_a").join(names.toDF("gid_b", "dst"), "gid_b")
+    return across.select("src", "dst").unionByName(stars)
+
+
 def _changed_pairs(changed: DataFrame, current: DataFrame) -> DataFrame:
     """Match edges ``(src, dst)`` between changed records and all current ones."""
     text = match_text(TEXT_FIELDS)
@@ -285,14 +307,17 @@ def deleted_clients(changes: DataFrame) -> DataFrame:
 
 
 def deleted_client_purge(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored pair table rewritten without pairs that touch a client
-    deleted in the change feed."""
-    pairs = contact_pairs(spark, folder, symmetric=True)
+    """The deduplication run's pair table rewritten without pairs that touch a
+    client deleted in the change feed, in both directions. A run that has no
+    pair table yet gets one first."""
+    records = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
+    store = StageStore(spark, run_root(spark, "dedup_run"))
+    pairs = store.stage("pairs", lambda: expand_self_pairs(*stored_matches(store, records), symmetric=False))
     gone = deleted_clients(read_table(spark, folder, "contact_changes"))
     purged = pairs.join(gone.withColumnRenamed("client_id", "id_a"), "id_a", "left_anti").join(
         gone.withColumnRenamed("client_id", "id_b"), "id_b", "left_anti"
     )
-    return write_result(spark, purged.select("id_a", "id_b", "text_distance"), "duplicate_pairs_purged")
+    return mirror(store.write("pairs", purged.select("id_a", "id_b", "text_distance")))
 
 
 # ---------------------------------------------------------------- sign-ups

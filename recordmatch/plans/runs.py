@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
-import os
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmatch.functions.contact import utc_day
-from recordmatch.operators.similarity import expand_self_pairs, group_edges, materialize, self_match
+from recordmatch.operators.similarity import TextGroups, expand_self_pairs, group_edges, materialize, self_match
 from recordmatch.operators.graph import connected_components
 from recordmatch.plans.matching import THRESHOLD
 from recordmatch.sources.runs import StageStore
-from recordmatch.sources.store import output_root
+from recordmatch.sources.store import run_root
 from recordmatch.sources.tables import CONTACT_FIELDS, unique_contacts
 
 
-def run_dedup(spark: SparkSession, folder: str, run_root: str) -> DataFrame:
-    """Contacts to pair, cluster and cluster-map tables under ``run_root``.
+def stored_matches(store: StageStore, records: DataFrame) -> tuple[TextGroups, DataFrame]:
+    """The text groups and matching text pairs of ``records``, as stages of a run.
+
+    The search runs only if one of the two is missing.
+    """
+    search = cache(lambda: self_match(records, "client_id", list(CONTACT_FIELDS), THRESHOLD))
+    members = store.stage("members", lambda: search()[0].members)
+    text_pairs = store.stage("text_pairs", lambda: search()[1])
+    texts = members.select("gid").distinct()
+    return TextGroups(members=members, reps=texts, texts=texts), text_pairs
+
+
+def run_dedup(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Contacts to pair, cluster and cluster-map tables under ``root``.
 
     Every stage is stored as a complete-or-absent attempt (see
-    :class:`~recordmatch.sources.runs.StageStore`), so calling this again
-    with the same ``run_root`` after a stop resumes at the first stage that
-    did not finish and gives the same tables as one uninterrupted run.
-    Returns the cluster map ``(client_id, representative, cluster_size)``
-    for every distinct client_id.
+    :class:`~recordmatch.sources.runs.StageStore`), the search included, so
+    calling this again with the same ``root`` after a stop resumes at the
+    first stage that did not finish and gives the same tables as one
+    uninterrupted run. Returns the cluster map ``(client_id, representative,
+    cluster_size)`` for every distinct client_id.
     """
-    store = StageStore(spark, run_root)
+    store = StageStore(spark, root)
     records = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
-    groups, rep_pairs = self_match(records, "client_id", list(CONTACT_FIELDS), THRESHOLD)
-    pairs = store.stage("pairs", lambda: expand_self_pairs(groups, rep_pairs, symmetric=False))
+    groups, text_pairs = stored_matches(store, records)
+    store.stage("pairs", lambda: expand_self_pairs(groups, text_pairs, symmetric=False))
 
     def clusters() -> DataFrame:
         # Star edges within identical texts keep a large group linear; the
         # components equal those of the written pair table.
-        comps = connected_components(group_edges(groups, rep_pairs))
+        comps = connected_components(group_edges(groups, text_pairs))
         return comps.select(F.col("id").alias("client_id"), F.col("component"), F.col("component").alias("min_id"))
 
     cluster_table = store.stage("clusters", clusters)
@@ -52,8 +64,8 @@ def run_dedup(spark: SparkSession, folder: str, run_root: str) -> DataFrame:
 
 
 def dedup_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole deduplication into a fresh run folder; see :func:`run_dedup`."""
-    return run_dedup(spark, folder, os.path.join(output_root(spark), "dedup_run"))
+    """The whole deduplication; goes on where a run of the same id stopped, see :func:`run_dedup`."""
+    return run_dedup(spark, folder, run_root(spark, "dedup_run"))
 
 
 def new_duplicates_per_day(spark: SparkSession, folder: str) -> DataFrame:
