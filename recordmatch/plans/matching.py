@@ -124,27 +124,34 @@ def nearest_neighbor(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- catalogue
 
 
-def _table_matches(spark: SparkSession, folder: str, table: str, id_col: str, cols: list[str], n: int = 2, spec=None):
-    records = read_table(spark, folder, table).dropDuplicates([id_col])
-    return self_match(records, id_col, cols, THRESHOLD, n=n, spec=spec)
-
-
 PART_FIELDS = ["p_name", "p_brand", "p_type"]
 CUSTOMER_FIELDS = ["c_name", "c_mktsegment"]
 # Customer texts are numbered names that differ in a digit or two, just outside
 # the threshold; 24 rows per band keep most of those from colliding.
 CUSTOMER_SPEC = band_spec_for(THRESHOLD, rows=24)
+MATCHED_TABLES = {
+    "part": {"id_col": "p_partkey", "cols": PART_FIELDS},
+    "customer": {"id_col": "c_custkey", "cols": CUSTOMER_FIELDS, "spec": CUSTOMER_SPEC},
+    "documents": {"id_col": "doc_id", "cols": ["text"], "n": 5},
+}
+
+
+def table_matches(spark: SparkSession, folder: str, table: str) -> tuple[TextGroups, DataFrame]:
+    """Text groups and matching text pairs of ``part``, ``customer`` or ``documents``."""
+    settings = MATCHED_TABLES[table]
+    records = read_table(spark, folder, table).dropDuplicates([settings["id_col"]])
+    return self_match(records, threshold=THRESHOLD, **settings)
 
 
 def part_catalog_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate parts by name, brand and type; one row per unordered pair."""
-    groups, rep_pairs = _table_matches(spark, folder, "part", "p_partkey", PART_FIELDS)
+    groups, rep_pairs = table_matches(spark, folder, "part")
     return expand_self_pairs(groups, rep_pairs, symmetric=False)
 
 
 def part_catalog_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate parts with their representative (smallest) key."""
-    groups, rep_pairs = _table_matches(spark, folder, "part", "p_partkey", PART_FIELDS)
+    groups, rep_pairs = table_matches(spark, folder, "part")
     clusters = with_cluster_size(clusters_from_groups(groups, rep_pairs))
     return clusters.select(F.col("id").alias("p_partkey"), "min_id", F.col("size").cast("bigint"))
 
@@ -152,7 +159,7 @@ def part_catalog_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def customer_name_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate customers by name and segment: their group, its size and
     each customer's distance to its closest direct match."""
-    groups, rep_pairs = _table_matches(spark, folder, "customer", "c_custkey", CUSTOMER_FIELDS, spec=CUSTOMER_SPEC)
+    groups, rep_pairs = table_matches(spark, folder, "customer")
     clusters = with_cluster_size(clusters_from_groups(groups, rep_pairs))
     ends = rep_pairs.select(F.explode(F.array("gid_a", "gid_b")).alias("gid"), "text_distance")
     closest = ends.groupBy("gid").agg(F.min("text_distance").alias("other_text"))
@@ -166,13 +173,13 @@ def customer_name_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents over five-character shingles; unordered pairs."""
-    groups, rep_pairs = _table_matches(spark, folder, "documents", "doc_id", ["text"], n=5)
+    groups, rep_pairs = table_matches(spark, folder, "documents")
     return expand_self_pairs(groups, rep_pairs, symmetric=False)
 
 
 def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents; ``keep`` marks the one to retain."""
-    groups, rep_pairs = _table_matches(spark, folder, "documents", "doc_id", ["text"], n=5)
+    groups, rep_pairs = table_matches(spark, folder, "documents")
     clusters = with_cluster_size(clusters_from_groups(groups, rep_pairs))
     return clusters.select(
         F.col("id").alias("doc_id"),

@@ -39,7 +39,23 @@ def _clusters_with_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_details(spark: SparkSession, folder: str) -> DataFrame:
     """Each unordered matching pair with both records' four fields as stored."""
-    pairs = _unordered_pairs(spark, folder)
+    return _with_records(spark, folder, _unordered_pairs(spark, folder))
+
+
+# Pairs at this distance or more are near enough to the threshold to be reviewed.
+REVIEW_FROM = 0.08
+
+
+def pair_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Matching pairs just under the threshold with both records, for a person
+    to judge before they are merged."""
+    groups, rep_pairs = contact_matches(spark, folder)
+    close = expand_self_pairs(groups, rep_pairs.where(F.col("text_distance") >= REVIEW_FROM), symmetric=False)
+    queue = _with_records(spark, folder, close.where(F.col("text_distance") >= REVIEW_FROM))
+    return write_result(spark, queue, "pair_review_queue")
+
+
+def _with_records(spark: SparkSession, folder: str, pairs: DataFrame) -> DataFrame:
     recs = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
 
     def side(s: str) -> DataFrame:
