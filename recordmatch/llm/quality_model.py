@@ -30,7 +30,7 @@ from recordmatch.llm.html_text import STOP_WORDS
 FEATURES = (
     "length", "word_length", "distinct_words", "stop_words", "symbols", "digits", "upper_case", "punctuation",
     "sentence_words", "line_words", "repeated_lines", "repeated_pairs", "word_entropy", "compression",
-)
+)
 _SYMBOLS = re.compile(r"[#*$%&|<>{}\[\]\\^~_=+@/]")
 _STOPS = re.compile(r"[.?!…]+(?=\s|$)")
 _MARKS = re.compile(r"[.,;:!?'\"()-]")
