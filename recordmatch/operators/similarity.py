@@ -170,8 +170,11 @@ def verify_pairs(cands: DataFrame, left: DataFrame, right: DataFrame, threshold:
     """
     la = left.select(F.col("gid").alias("gid_a"), F.col("text").alias("t_a"))
     rb = right.select(F.col("gid").alias("gid_b"), F.col("text").alias("t_b"))
+    # The lambda keeps Spark from building each set again for every use of it in the formula.
+    sets = F.array(F.struct(shingles("t_a", n).alias("a"), shingles("t_b", n).alias("b")))
+    distance = F.get(F.transform(sets, lambda s: jaccard_distance(s["a"], s["b"])), F.lit(0))
     scored = spread_rows(cands.join(la, "gid_a").join(rb, "gid_b")).select(
-        "gid_a", "gid_b", jaccard_distance(shingles("t_a", n), shingles("t_b", n)).alias("text_distance")
+        "gid_a", "gid_b", distance.alias("text_distance")
     )
     return scored.where(F.col("text_distance") < F.lit(threshold))
 
