@@ -158,14 +158,26 @@ def tier_row_count(n: int, d0: int, d1: int, d2: int, d3: int) -> int:
 
 
 def _copies(positioned: DataFrame, max_id: Column, tiers: Sequence[int]) -> DataFrame:
-    """Copy rows for originals with a 0-based ``pos`` below ``d0``."""
+    """Copy rows for originals with a 0-based ``pos`` below ``d0``.
+
+    Position i has a copy, one more below ``d1`` and one below ``d2``; position
+    0 has ``d3`` more. Copies are numbered in order of position, and each works
+    out its position from its number, so those of position 0 start out spread
+    over all tasks.
+    """
     d0, d1, d2, d3 = tiers
-    i = F.col("pos")
-    count = 1 + (i < d1).cast("int") + (i < d2).cast("int") + F.lit(d3) * (i == 0).cast("int")
-    before = i + F.least(i, F.lit(d1)) + F.least(i, F.lit(d2)) + F.lit(d3) * (i > 0).cast("int")
-    copies = positioned.where(i < d0).select("*", F.explode(F.sequence(F.lit(1), count)).alias("_j"))
-    return copies.select(
-        (max_id + before + F.col("_j")).cast("bigint").alias("copy_id"),
+    low, high = min(d1, d2), max(d1, d2)
+    number = F.col("id")
+    rest = number - d3  # its number if position 0 had no extra copies
+    pos = (
+        F.when(number < 1 + (d1 > 0) + (d2 > 0) + d3, F.lit(0))
+        .when(rest < 3 * low, F.floor(rest / 3))
+        .when(rest < 2 * high + low, F.floor((rest - low) / 2))
+        .otherwise(rest - low - high)
+    )
+    copies = positioned.sparkSession.range(tier_row_count(0, *tiers)).select(number, pos.cast("bigint").alias("pos"))
+    return copies.join(positioned.where(F.col("pos") < d0), "pos").select(
+        (max_id + number + 1).cast("bigint").alias("copy_id"),
         F.col("client_id").alias("duplicate_id"),
         *FIELDS,
     )
