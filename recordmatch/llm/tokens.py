@@ -14,9 +14,11 @@ import numpy as np
 #: Letters and numbers among the first 256 code points.
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _NUMBERS = "0-9²³¹¼½¾"
+#: White space to the tokenizer; Python's \s holds U+001C to U+001F as well.
+_SPACES = r"\x09-\x0D\x20\x85\xA0"
 #: Where word_bpe_49k.json splits a text: contractions, runs of letters, single numbers, runs of other signs.
 WORD_PIECES = re.compile(
-    rf"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[{_LETTERS}]+|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+"
+    rf"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
 )
 #: Pieces a worker keeps ids of, about 150 MB; beyond it starts afresh.
 CACHED_PIECES = 600_000

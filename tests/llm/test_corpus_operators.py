@@ -73,6 +73,8 @@ def test_encoder_without_pieces_agrees(texts):
     with open(word_tokenizer_file(), encoding="utf-8") as file:
         definition = file.read()
     every = [t or "" for t in texts.values()]
+    # Made-up texts around each character that pieces are split by or made of, control characters included.
+    every += [text for c in map(chr, range(256)) for text in (c, f"of{c}e page", f"a {c} 5{c}{c}!")]
     assert Encoder(definition, None).encode(every) == Encoder(definition).encode(every)
 
 
