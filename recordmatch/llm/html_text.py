@@ -3,8 +3,8 @@
 A page is cut into blocks at block-level tags. What the markup itself sets
 apart (menus, footers, forms, scripts and the like) goes first. The first pass
 then decides blocks by length, stop-word density and link density; the second
-lets the undecided, mostly short ones take the label of the nearest decided
-neighbours in their part of the page.
+lets the undecided, short ones or such with few stop words, take the label of
+the nearest decided neighbours in their part of the page.
 """
 
 from __future__ import annotations
@@ -148,15 +148,21 @@ def decide(block: Block, *, short: int, stop_share: float, link_share: float) ->
     if len(block.text) < short:
         return None
     words = [_EDGES.sub("", word) for word in block.text.lower().split()]
-    if sum(word in STOP_WORDS for word in words) >= stop_share * len(words):
-        return True
-    return None if block.article else False
+    return True if sum(word in STOP_WORDS for word in words) >= stop_share * len(words) else None
 
 
 def main_text(page: str, *, short: int = 70, stop_share: float = 0.15, link_share: float = 0.5) -> str:
     """The main text of a page, its blocks joined by line feeds."""
     every = blocks(page)
     first = [decide(b, short=short, stop_share=stop_share, link_share=link_share) for b in every]
+    long = [own is None and len(b.text) >= short for b, own in zip(every, first, strict=True)]
+    if sum(len(b.text) for b, is_long in zip(every, long, strict=True) if is_long) > sum(
+        len(b.text) for b, own in zip(every, first, strict=True) if own
+    ):
+        # Most of the page is in another language, or of names and figures: its stop words tell nothing.
+        first = [True if is_long else own for own, is_long in zip(first, long, strict=True)]
+    spread = True in first
+    marked = any(b.article for b in every)
     before: list[bool | None] = []
     after: list[bool | None] = []
     for order, labels in ((range(len(every)), before), (range(len(every) - 1, -1, -1), after)):
@@ -164,15 +170,15 @@ def main_text(page: str, *, short: int = 70, stop_share: float = 0.15, link_shar
         for at in order:
             if every[at].article != part:
                 last, part = None, every[at].article
-            # Within an article a linked block says nothing about its neighbours.
-            last = first[at] if first[at] or (first[at] is False and not part) else last
+            # Within an article, or where nothing else is decided, a linked block says nothing about its neighbours.
+            last = first[at] if first[at] or (first[at] is False and spread and not part) else last
             labels.append(last)
     after.reverse()
     kept = []
-    for block, own, left, right in zip(every, first, before, after, strict=True):
+    for block, own, is_long, left, right in zip(every, first, long, before, after, strict=True):
         if own is None:
             near = [label for label in (left, right) if label is not None]
-            own = all(near) if near else bool(block.article)
+            own = (any if is_long else all)(near) if near else bool(block.article) or not marked
         if own:
             kept.append(block.text)
     return "\n".join(kept)

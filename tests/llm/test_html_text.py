@@ -24,10 +24,30 @@ def test_article_without_what_surrounds_it():
 
 
 def test_pages_without_an_article_element():
-    """Short blocks follow the nearest decided ones; unknown words and link lists go."""
+    """Short blocks and unknown words follow the nearest decided ones; link lists go."""
     page = f"""<div><a href=x>One link</a> <a href=y>and another</a></div><div>Tiny</div>
     <p>{LONG}</p><p>Indeed.</p><p>{LONG}</p><p>{FOREIGN}</p><p>Last</p>"""
-    assert main_text(page).split("\n") == [LONG, "Indeed.", LONG]
+    assert main_text(page).split("\n") == [LONG, "Indeed.", LONG, FOREIGN, "Last"]
+
+
+def test_names_and_figures_between_paragraphs():
+    page = f"<p>{LONG}</p><p>{FOREIGN}</p><p>{LONG}</p><p>{FOREIGN}</p><div><a href=x>{LONG}</a></div>"
+    assert main_text(page).split("\n") == [LONG, FOREIGN, LONG, FOREIGN]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Эта страница написана для проверки, и каждый её абзац должен остаться в тексте целиком, без потерь.",
+        "Ta strona została napisana dla sprawdzenia i każdy jej akapit powinien pozostać w tekście w całości.",
+        "这个页面是为测试而写的，每一段文字都应当完整地保留下来。" * 3,
+        "这个页面是为测试而写的。",
+    ],
+)
+def test_other_languages(text):
+    links = "<div><a href=x>One link</a> <a href=y>and another</a></div>"
+    assert main_text(f"{links}<p>{text}</p><p>{text}</p>{links}").split("\n") == [text, text]
+    assert main_text(f"<p>{text}</p>") == text
 
 
 @pytest.mark.parametrize(
