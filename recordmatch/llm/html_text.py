@@ -37,14 +37,19 @@ STOP_WORDS = frozenset(
 UNREAD = ("script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "math", "object", "select")
 #: Elements that hold something else than the page's article.
 ASIDE = frozenset("nav aside footer form button dialog menu".split())
-#: Words in the class, id or role of such elements.
-ASIDE_WORDS = frozenset(
+#: Words in the class, id or role of elements beside the article; page layouts are named by them too.
+LAYOUT_WORDS = frozenset(
     """
-    ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar
-    navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo header masthead cookie cookies
-    consent gdpr notice notices alert popup modal newsletter subscribe subscription signup login search share sharing
-    social related recommended comment comments commentlist discussion disqus reply replies respond widget toolbar
-    pagination pager skip copyright disclaimer
+    banner nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo header masthead
+    login search share sharing social widget toolbar pagination pager skip
+    """.split()
+)
+#: Words in the class, id or role of elements with running text of another kind.
+OTHER_WORDS = frozenset(
+    """
+    ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr
+    notice notices alert popup modal newsletter subscribe subscription signup related recommended comment comments
+    commentlist discussion disqus reply replies respond copyright disclaimer
     """.split()
 )
 #: Elements that end a block of text.
@@ -65,6 +70,8 @@ _MARKUP = re.compile(
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+#: What a class says of the page around it, as in has-sidebar.
+_SAID_OF_PAGE = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*")
 _NOT_LETTERS = re.compile(r"[^a-z]+")
 _EDGES = re.compile(r"^\W+|\W+$")
 
@@ -79,35 +86,82 @@ class Block:
 
 
 @dataclass
-class _Open:
-    """An open element: whether it is set apart from the article, and the article it lies in."""
+class _Element:
+    """An element, what sets it apart from the article, and what it holds.
+
+    ``aside`` is for sure; ``words``, the set of words that name it, depends on
+    what it holds: characters outside links, those of its longest article, and a
+    main element or headline.
+    """
 
     tag: str
-    aside: bool
+    parent: _Element | None
     article: int
+    aside: bool = False
+    words: frozenset[str] | None = None
+    running: int = 0
+    longest: int = 0
+    main: bool = False
+    headline: bool = False
 
 
-def _set_apart(tag: str, attributes: str, inside: _Open) -> bool:
-    if inside.aside or tag in ASIDE or (tag == "header" and not inside.article):
-        return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
+def _named(tag: str, attributes: str, article: int) -> frozenset[str] | None:
+    """The word set that an element's class, id or role takes a word from."""
+    if tag in ("html", "body", "article", "main") or (tag == "header" and article):
+        return None
     named = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return not ASIDE_WORDS.isdisjoint(_NOT_LETTERS.split(named)) or bool(_HIDDEN.search(attributes))
+    words = set(_NOT_LETTERS.split(_SAID_OF_PAGE.sub("", named)))
+    if article:
+        words.discard("header")
+    return next((known for known in (OTHER_WORDS, LAYOUT_WORDS) if not known.isdisjoint(words)), None)
+
+
+def _settle(elements: list[_Element], short: int) -> None:
+    """Set named elements apart, but for those around the page's article."""
+    for element in reversed(elements[1:]):
+        if element.tag in ("article", "main"):
+            element.longest = max(element.longest, element.running)
+            element.main |= element.tag == "main"
+        if element.main or element.headline and element.words is OTHER_WORDS:
+            element.words = None
+        if not element.aside and element.words is not OTHER_WORDS:
+            around = element.parent
+            around.running += element.running
+            around.longest = max(around.longest, element.longest)
+            around.main |= element.main
+            around.headline |= element.headline
+    page = elements[0]
+    for element in elements[1:]:
+        if element.words is OTHER_WORDS:
+            if element.longest and not page.longest and page.running < short:
+                # Hardly any text but in here: the word speaks of the page, as in comments-open.
+                page.running, page.longest = element.running, element.longest
+            else:
+                element.aside = True
+        elif element.words is LAYOUT_WORDS:
+            # Teasers in a sidebar are articles as well, but short ones.
+            held, most = (element.longest, page.longest) if page.longest else (element.running, page.running)
+            element.aside |= 2 * held <= most
+        element.aside |= element.parent.aside
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's blocks in order, without what its markup sets apart."""
-    found: list[Block] = []
+def blocks(page: str, *, short: int = 70) -> list[Block]:
+    """The page's blocks in order, without what its markup sets apart.
+
+    Below ``short`` characters, what lies around an article doesn't count as text.
+    """
+    found: list[tuple[Block, _Element]] = []
     parts: list[str] = []
-    opened = [_Open("", False, 0)]
+    opened = [_Element("", None, 0)]
+    elements = opened[:]
     linked = links = articles = end = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, linked, opened[-1].article))
+            found.append((Block(text, linked, opened[-1].article), opened[-1]))
+            opened[-1].running += max(0, len(text) - linked)
         parts.clear()
         linked = 0
 
@@ -128,17 +182,25 @@ def blocks(page: str) -> list[Block]:
         elif tag in BLOCK:
             close()
             if tag in LEAVES:
+                opened[-1].headline |= tag == "h1"
                 continue
             if not match[2]:
                 articles += tag in ("article", "main")
-                article = articles if tag in ("article", "main") else opened[-1].article
-                opened.append(_Open(tag, _set_apart(tag, match[4], opened[-1]), article))
+                inside = opened[-1]
+                element = _Element(tag, inside, articles if tag in ("article", "main") else inside.article)
+                element.aside = inside.aside or tag in ASIDE or (tag == "header" and not inside.article)
+                if match[4] and not element.aside:
+                    element.aside = tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(match[4]))
+                    element.words = _named(tag, match[4], inside.article)
+                opened.append(element)
+                elements.append(element)
             elif any(element.tag == tag for element in opened):
                 while opened.pop().tag != tag:
                     pass
     read(page[end:])
     close()
-    return found
+    _settle(elements, short)
+    return [block for block, element in found if not element.aside]
 
 
 def decide(block: Block, *, short: int, stop_share: float, link_share: float) -> bool | None:
@@ -153,7 +215,7 @@ def decide(block: Block, *, short: int, stop_share: float, link_share: float) ->
 
 def main_text(page: str, *, short: int = 70, stop_share: float = 0.15, link_share: float = 0.5) -> str:
     """The main text of a page, its blocks joined by line feeds."""
-    every = blocks(page)
+    every = blocks(page, short=short)
     first = [decide(b, short=short, stop_share=stop_share, link_share=link_share) for b in every]
     long = [own is None and len(b.text) >= short for b, own in zip(every, first, strict=True)]
     if sum(len(b.text) for b, is_long in zip(every, long, strict=True) if is_long) > sum(

@@ -50,6 +50,37 @@ def test_other_languages(text):
     assert main_text(f"<p>{text}</p>") == text
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "page no-sidebar", "sidebar-right", "layout-with-header menu"])
+@pytest.mark.parametrize("tag", ["article", "main", "section"])
+def test_layout_words_around_the_text(name, tag):
+    beside = f"<div class='sidebar'><article><p>{LONG}</p></article></div>" if tag != "section" else ""
+    page = f"<div class='{name}'><{tag}><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></{tag}></div>{beside}"
+    assert main_text(page).split("\n") == [LONG] * 3
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "section"])
+def test_layout_words_around_short_texts(tag):
+    assert main_text(f"<div class='sidebar-right'><{tag}><p>Short.</p></{tag}></div>") == "Short."
+
+
+def test_comments_open_around_an_article():
+    comments = f"<section class='comments'><article>{LONG}</article></section>"
+    assert main_text(f"<div class='comments-open'><article><p>{LONG}</p></article>{comments}</div>") == LONG
+    assert main_text(f"<article><p>Short.</p></article>{comments}") == "Short."
+
+
+@pytest.mark.parametrize("tag", ["header", "div"])
+def test_headline_in_the_header_of_an_article(tag):
+    page = f"<article><{tag} class='entry-header'><h1>Headline</h1></{tag}><p>{LONG}</p></article>"
+    assert main_text(page).split("\n") == ["Headline", LONG]
+
+
+def test_text_beside_the_article_goes_however_long():
+    beside = "".join(f"<div class='{name}'><p>{LONG}</p><p>{LONG}</p></div>" for name in ("sidebar", "comments", "ad-box"))
+    assert main_text(f"<article><p>{LONG}</p></article>{beside}") == LONG
+    assert main_text(f"<div><p>{LONG}</p></div><div id='comments'><article>{LONG * 3}</article></div>") == LONG
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
