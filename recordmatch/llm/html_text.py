@@ -60,8 +60,18 @@ BLOCK = frozenset(
     summary table tbody td tfoot th thead tr ul
     """.split()
 )
-#: Block elements that end by themselves where their end tag is missing.
-LEAVES = frozenset("p li dt dd td th tr hr option h1 h2 h3 h4 h5 h6".split())
+#: Block elements that the next block element ends.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_LISTS, _CELLS, _ROWS = frozenset("ul ol menu dir table".split()), frozenset("td th".split()), frozenset("tr td th".split())
+_TABLE = frozenset(["table"])
+#: Other elements that may lack an end tag: the open ones that each ends, and those it doesn't reach beyond.
+ENDS = {
+    "li": (frozenset(["li"]), _LISTS),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), _LISTS | {"dl"})),
+    **dict.fromkeys(_CELLS, (_CELLS, _TABLE)),
+    "tr": (_ROWS, _TABLE),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS | {"thead", "tbody", "tfoot", "caption"}, _TABLE)),
+}
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|$)|<({'|'.join(UNREAD)})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
@@ -69,6 +79,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 #: What a class says of the page around it, as in has-sidebar.
 _SAID_OF_PAGE = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*")
@@ -109,9 +120,12 @@ def _named(tag: str, attributes: str, article: int) -> frozenset[str] | None:
     """The word set that an element's class, id or role takes a word from."""
     if tag in ("html", "body", "article", "main") or (tag == "header" and article):
         return None
+    if tag in LINES or tag == "dt":
+        # Ids of headings and terms are made from their text.
+        attributes = _ID.sub(" ", attributes)
     named = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
     words = set(_NOT_LETTERS.split(_SAID_OF_PAGE.sub("", named)))
-    if article:
+    if article or (tag in LINES or tag in ENDS) and tag != "td":
         words.discard("header")
     return next((known for known in (OTHER_WORDS, LAYOUT_WORDS) if not known.isdisjoint(words)), None)
 
@@ -145,6 +159,17 @@ def _settle(elements: list[_Element], short: int) -> None:
         element.aside |= element.parent.aside
 
 
+def _end(opened: list[_Element], ended: frozenset[str], within: frozenset[str]) -> None:
+    """Close the outermost open element of ``ended`` that lies inside the nearest of ``within``."""
+    last = len(opened)
+    for at in range(len(opened) - 1, 0, -1):
+        if opened[at].tag in within:
+            break
+        if opened[at].tag in ended:
+            last = at
+    del opened[last:]
+
+
 def blocks(page: str, *, short: int = 70) -> list[Block]:
     """The page's blocks in order, without what its markup sets apart.
 
@@ -181,10 +206,15 @@ def blocks(page: str, *, short: int = 70) -> list[Block]:
             read(" ")
         elif tag in BLOCK:
             close()
-            if tag in LEAVES:
-                opened[-1].headline |= tag == "h1"
+            if opened[-1].tag in LINES:
+                opened.pop()
+            if tag in ENDS:
+                ended, within = ENDS[tag]
+                _end(opened, frozenset([tag]) if match[2] else ended, within)
+            if tag in ("hr", "option") or (match[2] and (tag in LINES or tag in ENDS)):
                 continue
             if not match[2]:
+                opened[-1].headline |= tag == "h1"
                 articles += tag in ("article", "main")
                 inside = opened[-1]
                 element = _Element(tag, inside, articles if tag in ("article", "main") else inside.article)

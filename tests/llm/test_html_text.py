@@ -75,6 +75,21 @@ def test_headline_in_the_header_of_an_article(tag):
     assert main_text(page).split("\n") == ["Headline", LONG]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><p class='advert'>{0}<p>{1}</p><p class='notice'>{0}</p>{1}<h2 hidden>{0}</h2></article>",
+        "<article><ul><li class='comment'><ul><li>{0}</ul>{0}<li>{1}</ul>{1}</article>",
+        "<table><tr><td class='sidebar'><table><tr><td>{0}</table>Beside<td>{1}<tr><td>{1}</table>",
+        "<table><tbody><tr class='ad'><td>{0}<tbody><tr><td>{1}</table><p>{1}</p>",
+        "<dl><dt id='search'>{1}<dd class='promo'>{0}<dt class='header'>{1}</dl>",
+        "<h1 id='comments' class='page-header'>{1}</h1><h2 class='related'>{0}</h2><p>{1}</p>",
+    ],
+)
+def test_paragraphs_items_and_cells_set_apart(page):
+    assert main_text(page.format("Beside " + LONG, LONG)).split("\n") == [LONG, LONG]
+
+
 def test_text_beside_the_article_goes_however_long():
     beside = "".join(f"<div class='{name}'><p>{LONG}</p><p>{LONG}</p></div>" for name in ("sidebar", "comments", "ad-box"))
     assert main_text(f"<article><p>{LONG}</p></article>{beside}") == LONG
@@ -89,7 +104,8 @@ def test_text_beside_the_article_goes_however_long():
         ("<article>1 < 2 & 3 > 2</article>", "1 < 2 & 3 > 2"),
         ("<article><p>cut of", "cut of"),
         ("<article><p>a</div></p></article></article>b", "a"),
-        ("<article><p hidden>a<p class='x>b</article>", "a"),
+        ("<article><p>a<p class='x>b</article>", "a"),
+        ("<article><p hidden>a</article>", ""),
         ("<nav><article>x</article></nav>", ""),
         ("<script>never ends", ""),
     ],
