@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents (or web pages):
 * :mod:`html_text` - main text of web pages
 * :mod:`repetition` - quality rules on repeated passages
 * :mod:`mixing` - source mixing by Poisson replication
+* :mod:`importance` - documents drawn for their likeness to a target set
+* :mod:`conversations` - repair of conversations by parsing with edits
+* :mod:`line_dedup` - lines that many documents share, found through levelled runs of hashes
 
 :mod:`jobs` applies them to a folder of tables.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +21,17 @@ def read_columns(spark: SparkSession, sf_dir: str, table: str, *columns: str) ->
     return spark.read.parquet(f"{sf_dir}/{table}.parquet").select(*columns)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Jobs within remove their shuffle files as soon as they are complete."""
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
@@ -27,13 +39,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     repeating the work behind them. The shuffle files that led there are
     removed once the table is complete.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_REMOVE_SHUFFLES)
-    conf.set(_REMOVE_SHUFFLES, "true")
-    try:
+    with shuffles_removed(df.sparkSession):
         return write_result(df.sparkSession, df, name)
-    finally:
-        conf.set(_REMOVE_SHUFFLES, before)
 
 
 def doc_columns(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

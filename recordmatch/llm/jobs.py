@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from recordmatch.llm import (
     html_text,
+    importance,
+    line_dedup,
     mixing,
     packing,
     quality_model,
@@ -101,3 +103,22 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents most like each one whose id is divisible by 100, by BM25 over whole texts."""
     docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
     return search.top_documents(docs, docs.where("doc_id % 100 = 0"), k=10)
+
+
+def common_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop lines of 40 characters or more that five documents hold, but for the last of them; list what is left."""
+    docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
+    return line_dedup.remove_common_lines(docs, min_chars=40, min_docs=5).select(
+        "doc_id",
+        F.col("removal.n_lines").alias("n_lines"),
+        F.col("removal.n_dropped").alias("n_dropped"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw a tenth of the documents in proportion to how much their words look like the benchmark's."""
+    docs = read_columns(spark, sf_dir, "documents", "doc_id", "text")
+    target = read_columns(spark, sf_dir, "benchmark", "item_id", "text").withColumnRenamed("item_id", "doc_id")
+    drawn = importance.resample_towards(docs, target, percent=10, longest=1, buckets=10_000, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
