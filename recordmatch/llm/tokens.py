@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
-#: Letters and numbers among the first 256 code points.
-_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+#: Letters and numbers among the first 256 code points, in lower case.
+_LETTERS = "a-zªµºß-öø-ÿ"
 _NUMBERS = "0-9²³¹¼½¾"
 #: White space to the tokenizer; Python's \s holds U+001C to U+001F as well.
 _SPACES = r"\x09-\x0D\x20\x85\xA0"
-#: Where word_bpe_49k.json splits a text: contractions, runs of letters, single numbers, runs of other signs.
+#: Where word_bpe_49k.json splits a text, which it lower-cases first: contractions, runs of letters,
+#: single numbers, runs of other signs.
 WORD_PIECES = re.compile(
-    rf"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
+    rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
 )
-#: Pieces a worker keeps ids of, about 150 MB; beyond it starts afresh.
+#: Pieces a worker keeps ids of, about 150 MB; beyond it gives up the older half.
 CACHED_PIECES = 600_000
 
 
@@ -60,6 +62,23 @@ class Encoder:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
 
+    def _of_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, from one call: the library splits at the spaces between them."""
+        found = self._library.encode(" ".join(pieces), add_special_tokens=False)
+        of_piece = np.array(found.word_ids, dtype=np.int64)
+        ends = (np.flatnonzero(np.diff(of_piece, append=-1)) + 1) * self.dtype.itemsize
+        ids, ends = np.array(found.ids, dtype=self.dtype).tobytes(), ends.tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Keep the ids of all these pieces."""
+        new = pieces - self._known.keys()
+        if len(self._known) + len(new) > CACHED_PIECES:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2, None))
+            new = pieces - self._known.keys()
+        ordered = list(new)
+        self._known.update(zip(ordered, self._of_pieces(ordered), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
         if self._pieces is None:
@@ -68,13 +87,8 @@ class Encoder:
         split: dict[int, list[str]] = {}
         for at, text in enumerate(texts):
             if _below_256(text) and not any(s in text for s in self._special):
-                split[at] = self._pieces.findall(text)
-        new = {p for pieces in split.values() for p in pieces if p not in self._known}
-        if len(self._known) + len(new) > CACHED_PIECES:
-            self._known = {}
-            new = {p for pieces in split.values() for p in pieces}
-        ordered = list(new)
-        self._known.update(zip(ordered, self._whole(ordered), strict=True))
+                split[at] = self._pieces.findall(text.lower())
+        self._learn(set().union(*split.values()))
         ids = self._known.__getitem__
         for at, pieces in split.items():
             out[at] = b"".join(map(ids, pieces))
