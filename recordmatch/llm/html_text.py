@@ -34,7 +34,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 #: Elements without text of the page.
-UNREAD = ("script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "math", "object", "select")
+UNREAD = frozenset("script style noscript template title textarea iframe svg object select".split())
 #: Elements that hold something else than the page's article.
 ASIDE = frozenset("nav aside footer form button dialog menu".split())
 #: Words in the class, id or role of elements beside the article; page layouts are named by them too.
@@ -52,6 +52,20 @@ OTHER_WORDS = frozenset(
     commentlist discussion disqus reply replies respond copyright disclaimer
     """.split()
 )
+#: Words that only say what kind of box a class name is for, as in comment-list.
+BOX_WORDS = frozenset(
+    """
+    area articles bar block body bottom box buttons container entry inner item items left link links list main posts
+    right section slot thread top unit wrap wrapper
+    """.split()
+)
+#: What a heading may be about, so that an id made from it says nothing of the element.
+TOPICS = frozenset(
+    """
+    advertising alert alerts consent copyright discussion notice notices promotion related replies reply respond
+    search sharing social subscription navigation
+    """.split()
+)
 #: Elements that end a block of text.
 BLOCK = frozenset(
     """
@@ -60,8 +74,9 @@ BLOCK = frozenset(
     summary table tbody td tfoot th thead tr ul
     """.split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Block elements that the next block element ends.
-LINES = frozenset("p h1 h2 h3 h4 h5 h6".split())
+LINES = HEADINGS | {"p"}
 _LISTS, _CELLS, _ROWS = frozenset("ul ol menu dir table".split()), frozenset("td th".split()), frozenset("tr td th".split())
 _TABLE = frozenset(["table"])
 #: Other elements that may lack an end tag: the open ones that each ends, and those it doesn't reach beyond.
@@ -73,11 +88,9 @@ ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS | {"thead", "tbody", "tfoot", "caption"}, _TABLE)),
 }
 
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|$)|<({'|'.join(UNREAD)})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""",
-    re.IGNORECASE | re.DOTALL,
-)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-z][^\s/>]*))", re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"""((?:[^"'>]|"[^"]*"|'[^']*')*+)>""")
+_END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in UNREAD}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
@@ -87,13 +100,46 @@ _NOT_LETTERS = re.compile(r"[^a-z]+")
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """``(start, end, closes, name, attributes)`` of each tag in turn.
+
+    Comments and elements without text of the page are one tag with no name. A
+    tag that nothing ends is text. The scan only moves forward.
+    """
+    at, quotes = 0, True
+    while found := _MARKUP.search(page, at):
+        start, inside = found.span()
+        name = (found[3] or "").lower()
+        if found[1]:
+            end = page.find("-->", inside)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, False, "", ""
+            continue
+        whole = _ATTRIBUTES.match(page, inside) if quotes and name else None
+        if whole is None:
+            # An open quote in an earlier tag; from there on, the next bracket ends a tag.
+            quotes = quotes and not name
+            end = page.find(">", inside)
+            if end < 0:
+                return
+            attributes, at = page[inside:end], end + 1
+        else:
+            attributes, at = whole[1], whole.end()
+        if name in UNREAD and not found[2] and not (name == "svg" and attributes.endswith("/")):
+            closing = _END_OF[name].search(page, at)
+            end = page.find(">", closing.end()) if closing else -1
+            at, name = end + 1 if end >= 0 else len(page), ""
+        yield start, at, bool(found[2]), name, attributes
+
+
 @dataclass
 class Block:
-    """A block's text, the characters of it in links, and the article it lies in (0: none)."""
+    """A block's text, the characters of it in links, the article it lies in (0: none), and whether it is a heading."""
 
     text: str
     linked: int
     article: int
+    heading: bool = False
 
 
 @dataclass
@@ -116,6 +162,22 @@ class _Element:
     headline: bool = False
 
 
+def _words_within(attributes: str) -> set[str]:
+    """The words that name an element inside an article.
+
+    There, names also tell what a section is about (related-work, notice-period).
+    A word counts if the rest of its name only speaks of boxes.
+    """
+    of_ids = " ".join(a or b or c for own in _ID.findall(attributes) for a, b, c in _NAMED.findall(own)).lower().split()
+    others = " ".join(a or b or c for a, b, c in _NAMED.findall(_ID.sub(" ", attributes))).lower()
+    words = set()
+    for name in [name for name in of_ids if name not in TOPICS] + _SAID_OF_PAGE.sub("", others).split():
+        parts = {part for part in _NOT_LETTERS.split(name) if part} - BOX_WORDS
+        if parts <= OTHER_WORDS | LAYOUT_WORDS:
+            words |= parts
+    return words
+
+
 def _named(tag: str, attributes: str, article: int) -> frozenset[str] | None:
     """The word set that an element's class, id or role takes a word from."""
     if tag in ("html", "body", "article", "main") or (tag == "header" and article):
@@ -124,7 +186,7 @@ def _named(tag: str, attributes: str, article: int) -> frozenset[str] | None:
         # Ids of headings and terms are made from their text.
         attributes = _ID.sub(" ", attributes)
     named = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    words = set(_NOT_LETTERS.split(_SAID_OF_PAGE.sub("", named)))
+    words = _words_within(attributes) if article else set(_NOT_LETTERS.split(_SAID_OF_PAGE.sub("", named)))
     if article or (tag in LINES or tag in ENDS) and tag != "td":
         words.discard("header")
     return next((known for known in (OTHER_WORDS, LAYOUT_WORDS) if not known.isdisjoint(words)), None)
@@ -185,7 +247,8 @@ def blocks(page: str, *, short: int = 70) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((Block(text, linked, opened[-1].article), opened[-1]))
+            heading = opened[-1].tag in HEADINGS
+            found.append((Block(text, linked, opened[-1].article, heading), opened[-1]))
             opened[-1].running += max(0, len(text) - linked)
         parts.clear()
         linked = 0
@@ -196,12 +259,11 @@ def blocks(page: str, *, short: int = 70) -> list[Block]:
             parts.append(text)
             linked += len(text.strip()) if links else 0
 
-    for match in _MARKUP.finditer(page):
-        read(page[end : match.start()])
-        end = match.end()
-        tag = (match[3] or "").lower()
+    for start, after, closes, tag, attributes in tags(page):
+        read(page[end:start])
+        end = after
         if tag == "a":
-            links = 0 if match[2] else 1
+            links = 0 if closes else 1
         elif tag == "br":
             read(" ")
         elif tag in BLOCK:
@@ -210,18 +272,18 @@ def blocks(page: str, *, short: int = 70) -> list[Block]:
                 opened.pop()
             if tag in ENDS:
                 ended, within = ENDS[tag]
-                _end(opened, frozenset([tag]) if match[2] else ended, within)
-            if tag in ("hr", "option") or (match[2] and (tag in LINES or tag in ENDS)):
+                _end(opened, frozenset([tag]) if closes else ended, within)
+            if tag in ("hr", "option") or (closes and (tag in LINES or tag in ENDS)):
                 continue
-            if not match[2]:
+            if not closes:
                 opened[-1].headline |= tag == "h1"
                 articles += tag in ("article", "main")
                 inside = opened[-1]
                 element = _Element(tag, inside, articles if tag in ("article", "main") else inside.article)
                 element.aside = inside.aside or tag in ASIDE or (tag == "header" and not inside.article)
-                if match[4] and not element.aside:
-                    element.aside = tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(match[4]))
-                    element.words = _named(tag, match[4], inside.article)
+                if attributes and not element.aside:
+                    element.aside = tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
+                    element.words = _named(tag, attributes, inside.article)
                 opened.append(element)
                 elements.append(element)
             elif any(element.tag == tag for element in opened):
@@ -234,9 +296,12 @@ def blocks(page: str, *, short: int = 70) -> list[Block]:
 
 
 def decide(block: Block, *, short: int, stop_share: float, link_share: float) -> bool | None:
-    """Whether a block is main text, or None if its own words don't tell."""
-    if block.linked > link_share * len(block.text):
-        return False
+    """Whether a block is main text, or None if its own words don't tell.
+
+    Links mark menus only outside an article, and never a headline.
+    """
+    if block.linked > link_share * len(block.text) and not block.article:
+        return None if block.heading else False
     if len(block.text) < short:
         return None
     words = [_EDGES.sub("", word) for word in block.text.lower().split()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from recordmatch.llm.html_text import extract_main_text, main_text
@@ -119,3 +121,28 @@ def test_rows(spark):
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int"))
     assert {tuple(r) for r in found.collect()} == {(1, "u", LONG, len(LONG)), (1, None, "", 0), (None, "v", "", 0)}
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><h1><a href=x>Headline</a></h1><p>{0}</p><p><a href=y>{0}</a></p></article>", "Headline\n{0}\n{0}"),
+        ("<h1><a href=x>Headline</a></h1><p>{0}</p>", "Headline\n{0}"),
+        ("<article><svg-icon name=i></svg-icon><title-bar>A</title-bar><p>{0}</p></article>", "A\n{0}"),
+        ("<article><svg class=i /><p>{0}</p><svg><text>no</text></svg></article>", "{0}"),
+        ("<article><section id='discussion'><h2>Discussion</h2>{0}</section></article>", "Discussion\n{0}"),
+        ("<article><section class='related-work'>{0}</section><div class='notice-period'>{0}</div></article>", "{0}\n{0}"),
+        ("<article><div class='post-share-text'>{0}</div><div class='share-buttons'>{0}</div></article>", "{0}"),
+        ("<article><p>{0}</p><div class='comment-list'>{0}</div><div id='comments'>{0}</div></article>", "{0}"),
+        ("<article><p>Let <math><mi>x</mi></math> be.</p></article>", "Let x be."),
+    ],
+)
+def test_text_that_only_looks_set_apart(page, text):
+    assert main_text(page.format(LONG)) == text.format(LONG)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<a "x', "<script ", "</script ", "<!--", "<![", "<p class='x>", "<script></script ", "<a title=\">"])
+def test_a_megabyte_of_broken_markup_takes_no_time(part):
+    begun = time.perf_counter()
+    main_text(f"<p>{LONG}</p>{part * (1_000_000 // len(part))}")
+    assert time.perf_counter() - begun < 5
