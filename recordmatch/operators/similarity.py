@@ -304,21 +304,29 @@ def searched_side(
     return SearchedSide(id_col, groups, written_band_keys(groups.reps, spec or band_spec_for(threshold), seed))
 
 
-def match_against(
+def match_texts(
     left: DataFrame, left_id: str, left_text: Column, right: SearchedSide, threshold: float = 0.1,
     *, spec: BandSpec | None = None, seed: int = 1,
-) -> DataFrame:
-    """Pairs ``(left_id, right_id, text_distance)`` of ``left`` and a prepared table.
+) -> tuple[TextGroups, DataFrame]:
+    """The text groups of ``left``, and their matches ``(gid_a, gid_b, text_distance)`` in a prepared table.
 
-    Both sides are collapsed to distinct texts first; a left text then meets
-    a right text once, however many records carry either.
+    A text meets another once, however many records carry either. Jobs that
+    only need to know who matches, or under which cluster, go on from here
+    instead of listing every pair of records.
     """
-    rg, n = right.groups, right.groups.n
-    lg = text_groups(left, left_id, left_text, n)
-    cands = cross_candidate_pairs(lg.reps, rg.reps, threshold, spec, seed, right.keys)
-    rep_pairs = verify_pairs(cands, lg.texts, rg.texts, threshold, n)
+    lg = text_groups(left, left_id, left_text, right.groups.n)
+    cands = cross_candidate_pairs(lg.reps, right.groups.reps, threshold, spec, seed, right.keys)
+    return lg, verify_pairs(cands, lg.texts, right.groups.texts, threshold, right.groups.n)
+
+
+def match_against(
+    left: DataFrame, left_id: str, left_text: Column, right: SearchedSide, threshold: float = 0.1,
+    *, spec: BandSpec | None = None, seed: int = 1,
+) -> DataFrame:
+    """Pairs ``(left_id, right_id, text_distance)`` of ``left`` and a prepared table."""
+    lg, rep_pairs = match_texts(left, left_id, left_text, right, threshold, spec=spec, seed=seed)
     lm = lg.members.select(F.col("gid").alias("gid_a"), F.col("id").alias(left_id))
-    rm = rg.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right.id_col))
+    rm = right.groups.members.select(F.col("gid").alias("gid_b"), F.col("id").alias(right.id_col))
     return rep_pairs.join(lm, "gid_a").join(rm, "gid_b").select(left_id, right.id_col, "text_distance")
 
 

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from recordmatch.functions.text import match_text
 from recordmatch.operators.graph import connected_components
-from recordmatch.operators.similarity import TextGroups, cross_match, expand_self_pairs, materialize, mirror, self_match
+from recordmatch.operators.similarity import (
+    TextGroups,
+    expand_self_pairs,
+    match_texts,
+    materialize,
+    mirror,
+    searched_side,
+    self_match,
+)
 from recordmatch.plans.matching import THRESHOLD, clusters_from_groups
 from recordmatch.plans.runs import stored_matches
 from recordmatch.sources.runs import StageStore
@@ -256,7 +264,7 @@ def incremental_cluster_update(spark: SparkSession, folder: str) -> DataFrame:
     groups, text_pairs = stored_matches(StageStore(spark, run_root(spark, "dedup_run")), before)
     kept = _edges_without(groups, text_pairs, touched)
     changed_now = after.join(touched, "client_id", "left_semi")
-    fresh = _changed_pairs(changed_now, after)
+    fresh = _changed_edges(changed_now, after)
     edges = kept.unionByName(fresh)
     comps = connected_components(edges)
     result = comps.select(F.col("id").alias("client_id"), F.col("component"), F.col("component").alias("min_id"))
@@ -275,12 +283,21 @@ def _edges_without(groups: TextGroups, text_pairs: DataFrame, gone: DataFrame) -
     return across.select("src", "dst").unionByName(stars)
 
 
-def _changed_pairs(changed: DataFrame, current: DataFrame) -> DataFrame:
-    """Match edges ``(src, dst)`` between changed records and all current ones."""
-    text = match_text(TEXT_FIELDS)
-    left = changed.select(F.col("client_id").alias("cid"), *CONTACT_FIELDS)
-    pairs = cross_match(left, "cid", text, current, "client_id", text, THRESHOLD)
-    return pairs.where(F.col("cid") != F.col("client_id")).select(F.col("cid").alias("src"), F.col("client_id").alias("dst"))
+def _changed_edges(changed: DataFrame, current: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` that link changed records to all current ones they match.
+
+    An edge for each pair of texts, and a star from each text to its records.
+    """
+    side = searched_side(current, "client_id", match_text(TEXT_FIELDS), THRESHOLD)
+    groups, found = match_texts(changed, "client_id", match_text(TEXT_FIELDS), side, THRESHOLD)
+    found = materialize(found)
+    across = found.select(F.col("gid_a").alias("src"), F.col("gid_b").alias("dst"))
+
+    def star(members: DataFrame, matched: str) -> DataFrame:
+        held = found.select(F.col(matched).alias("gid")).distinct()
+        return members.where("id != gid").join(held, "gid", "left_semi").select(F.col("id").alias("src"), F.col("gid").alias("dst"))
+
+    return across.unionByName(star(groups.members, "gid_a")).unionByName(star(side.groups.members, "gid_b"))
 
 
 def representative_changes(spark: SparkSession, folder: str) -> DataFrame:
