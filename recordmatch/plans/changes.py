@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordmatch.functions.text import match_text
@@ -226,6 +228,61 @@ def contacts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.write("current", merge_changes(current, changes))
 
 
+def contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each contact record with the time it was in force.
+
+    A client's stored record comes first, then its events in the order in which
+    the merge applies them. A version that another one replaced at once, or
+    that is dated later than the next, was never in force.
+    """
+    contacts = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS, "created_at"])
+    events = one_per_key(read_table(spark, folder, "contact_changes"), ["change_id", "client_id", "op", "changed_at", *CONTACT_FIELDS])
+    first = contacts.select("client_id", F.col("created_at").alias("valid_from"), *CONTACT_FIELDS, F.lit(None).cast("bigint").alias("change_id"), F.lit("I").alias("op"))
+    later = events.select("client_id", F.col("changed_at").alias("valid_from"), *CONTACT_FIELDS, "change_id", "op")
+    stored_first = F.when(F.col("change_id").isNotNull(), F.col("valid_from"))  # NULL sorts before all events
+    states = Window.partitionBy("client_id").orderBy(stored_first, "change_id")
+    dated = first.unionByName(later).withColumn("valid_to", F.lead("valid_from").over(states))
+    history = dated.where("op != 'D' AND (valid_to IS NULL OR valid_to > valid_from)")
+    return write_result(spark, history.select("client_id", "valid_from", "valid_to", *CONTACT_FIELDS, "change_id"), "contact_history")
+
+
+def carry_over(stored: DataFrame, current: DataFrame, events: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``current`` with each change applied to all records of the same person, and ``carried`` where that altered one.
+
+    ``stored`` and ``current`` hold the four fields before and after the
+    events, ``clusters`` each matched client's ``min_id``. Of several changes to
+    a field, the one by the latest event wins.
+    """
+    latest = events.select("client_id", F.struct("changed_at", "change_id").alias("at"))
+    old = stored.select("client_id", F.struct(*CONTACT_FIELDS).alias("old"))
+    changed = clusters.join(current, "client_id").join(old, "client_id").join(latest, "client_id")
+    # One row for each cluster with changes: a field's winning value, in a struct that tells NULL from no change.
+    won = changed.groupBy("min_id").agg(
+        *(
+            F.max_by(F.struct(F.col(c)), F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.col("at"))).alias(f"new_{c}")
+            for c in CONTACT_FIELDS
+        )
+    )
+    members = current.join(clusters.join(won, "min_id"), "client_id", "left")
+    after = {c: F.when(F.col(f"new_{c}").isNotNull(), F.col(f"new_{c}.{c}")).otherwise(F.col(c)) for c in CONTACT_FIELDS}
+    differs = [~value.eqNullSafe(F.col(c)) for c, value in after.items()]
+    return members.select("client_id", *(value.alias(c) for c, value in after.items()), reduce(or_, differs).alias("carried"))
+
+
+def propagated_contact_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate records that take over a change made to another record of the same person.
+
+    The whole contact table with the changes carried over is written.
+    """
+    stored = materialize(unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS]))
+    changes = read_table(spark, folder, "contact_changes")
+    current = merge_changes(stored, changes).select("client_id", *CONTACT_FIELDS)
+    events = changes.groupBy("client_id").agg(F.max(F.struct("changed_at", "change_id")).alias("e")).select("client_id", "e.*")
+    clusters = clusters_from_groups(*self_match(stored, "client_id", TEXT_FIELDS, THRESHOLD)).withColumnRenamed("id", "client_id")
+    written = write_result(spark, carry_over(stored, current, events, clusters), "contacts")
+    return written.where("carried").drop("carried")
+
+
 def change_feed_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Clients with two or more distinct events at the same instant, and the
     event the merge picks (the largest change_id)."""

@@ -24,6 +24,7 @@ from recordmatch.operators.similarity import (
     self_match,
     text_groups,
 )
+from recordmatch.operators.survivors import survivor_groups
 from recordmatch.sources.store import write_result
 from recordmatch.sources.tables import CONTACT_FIELDS, read_table, unique_contacts
 
@@ -171,6 +172,12 @@ def customer_name_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unchained_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped around survivors that each of them matches directly, without chains."""
+    found = survivor_groups(*table_matches(spark, folder, "customer"))
+    return found.select(F.col("id").alias("c_custkey"), "survivor", "distance")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents over five-character shingles; unordered pairs."""
     groups, rep_pairs = table_matches(spark, folder, "documents")
