@@ -13,8 +13,10 @@ take many times the corpus, so three steps narrow the search, each exact:
 3. Only where equal cores lie in different spans, at the ends of repeated
    passages, are single windows named and compared.
 
-Names are 64-bit hashes of content, equal for equal content in any task, so no
-dictionary of names is built or sent. A task settles what repeats within a
+Names are hashes of content, equal for equal content in any task, so no
+dictionary of names is built or sent. What decides that text is removed, a span
+or a single window, is compared by two names of 64 bits each, built from the
+start by different mixing. A task settles what repeats within a
 slice of its texts, so that of a passage in very many documents each slice
 sends a row or two under the common name.
 """
@@ -32,34 +34,39 @@ from pyspark.sql import functions as F
 
 from recordmatch.llm.common import free_name, small_batches, stored, utf8
 
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: Odd multipliers, a pair for each of the two families of names.
+_MIXING = (
+    (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)),
+    (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)),
+)
 #: Text scanned at once; what lies side by side fits the processor's caches.
 SLICE = 1 << 20
 
-_GROUPS = ["core", "span", "doc_id", "start", "count", "state", "unlike"]
+_GROUPS = ["core", "span", "span2", "doc_id", "start", "count", "state", "unlike"]
 #: What is known of a run of windows: it repeats; its windows are to be compared; it repeats, and
 #: others' windows are to be compared with it.
 _REPEATED, _ASKS, _SHOWN = 0, 1, 2
 
 
-def pair_name(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def pair_name(left: np.ndarray, right: np.ndarray, family: int = 0) -> np.ndarray:
     """The names of pairs of names, by mixing both into 64 bits."""
-    mixed = left * _A
+    of_left, of_right = _MIXING[family]
+    mixed = left * of_left
     mixed ^= mixed >> np.uint64(29)
-    mixed += right * _B
-    mixed *= _A
+    mixed += right * of_right
+    mixed *= of_left
     mixed ^= mixed >> np.uint64(32)
     return mixed
 
 
-def window_names(names: np.ndarray, width: int) -> np.ndarray:
+def window_names(names: np.ndarray, width: int, family: int = 0) -> np.ndarray:
     """Names of all runs of ``width`` names, by doubling and one overlapping pair."""
     reach = 1
     while 2 * reach <= width:
-        names = pair_name(names[:-reach], names[reach:])
+        names = pair_name(names[:-reach], names[reach:], family)
         reach *= 2
     rest = width - reach
-    return pair_name(names[: len(names) - rest], names[rest:]) if rest else names
+    return pair_name(names[: len(names) - rest], names[rest:], family) if rest else names
 
 
 class Scan(Protocol):
@@ -70,7 +77,7 @@ class Scan(Protocol):
     def anchors(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each window its anchor's name and a number that tells anchors apart."""
 
-    def names(self, starts: np.ndarray) -> np.ndarray:
+    def names(self, starts: np.ndarray, family: int = 0) -> np.ndarray:
         """The names of the windows that start at these units."""
 
     def kept(self, text: int, keep: np.ndarray) -> bytes:
@@ -78,19 +85,22 @@ class Scan(Protocol):
 
 
 def _groups(scan: Scan, width: int) -> tuple[np.ndarray, ...]:
-    """``(core, span, text, start, count)`` of all groups; starts count from their text's first unit."""
+    """``(core, span, span2, text, start, count)`` of all groups; starts count from their text's first unit."""
     sizes = np.maximum(scan.sizes - width + 1, 0)
     first = np.cumsum(scan.sizes) - scan.sizes
     starts = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
     if not len(starts):
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+        return tuple(np.empty(0, np.int64) for _ in range(6))
     core, anchor = scan.anchors(starts)
     new = np.r_[True, (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)]
     begin = np.flatnonzero(new)
     end = np.r_[begin[1:], len(starts)] - 1
-    span = pair_name(pair_name(scan.names(starts[begin]), scan.names(starts[end])), (end - begin).astype(np.uint64))
+    spans = []
+    for family in (0, 1):
+        ends = pair_name(scan.names(starts[begin], family), scan.names(starts[end], family), family)
+        spans.append(pair_name(ends, (end - begin).astype(np.uint64), family).view(np.int64))
     text = np.searchsorted(np.cumsum(sizes), begin, side="right")
-    return core[begin].view(np.int64), span.view(np.int64), text, starts[begin] - first[text], end - begin + 1
+    return core[begin].view(np.int64), *spans, text, starts[begin] - first[text], end - begin + 1
 
 
 def _own_key(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -110,24 +120,24 @@ def _runs(docs: DataFrame, scan: Callable[[list[bytes]], Scan], width: int, *, k
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, SLICE):
-            core, span, text, start, count = _groups(scan(utf8(batch.column("text"))), width)
+            core, span, span2, text, start, count = _groups(scan(utf8(batch.column("text"))), width)
             doc_id = batch.column("doc_id").to_numpy()[text]
-            order = np.lexsort((start, doc_id, span, core))
-            core, span, doc_id, start, count = (x[order] for x in (core, span, doc_id, start, count))
+            order = np.lexsort((start, doc_id, span2, span, core))
+            core, span, span2, doc_id, start, count = (x[order] for x in (core, span, span2, doc_id, start, count))
             # What this slice settles: groups that repeat one before them, and cores with unlike spans.
-            leads, new_core = _new(core, span), _new(core)
+            leads, new_core = _new(core, span, span2), _new(core)
             several = leads & ~np.r_[leads[1:], True][: len(leads)]
             state = np.where(leads, np.where(several & (not keep_first), _SHOWN, _ASKS), _REPEATED)
             nth = np.cumsum(leads) - np.maximum.accumulate(np.where(new_core, np.cumsum(leads), 0))
             spans = np.bincount(np.cumsum(new_core) - 1, weights=leads, minlength=1)[np.cumsum(new_core) - 1]
             # Two rows tell other slices that a core is there and has unlike spans.
             key = np.where(leads & (nth < 2), core, _own_key(doc_id, start))
-            columns = [key, span, doc_id, start.astype(np.int32), count.astype(np.int32)]
+            columns = [key, span, span2, doc_id, start.astype(np.int32), count.astype(np.int32)]
             columns += [state.astype(np.int8), spans > 1]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], _GROUPS)
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    kinds = "core long, span long, doc_id long, start int, count int, state byte, unlike boolean"
+    kinds = "core long, span long, span2 long, doc_id long, start int, count int, state byte, unlike boolean"
     groups = texts.mapInArrow(find, kinds)
     place, alike = F.struct("doc_id", "start"), Window.partitionBy("core")
     shared = stored(
@@ -143,22 +153,23 @@ def _runs(docs: DataFrame, scan: Callable[[list[bytes]], Scan], width: int, *, k
     )
     settled = shared.where(f"state = {_REPEATED} OR NOT unlike AND NOT leads").withColumn("state", F.lit(_REPEATED))
     mixed = shared.where(f"state != {_REPEATED} AND unlike")
-    spans = mixed.groupBy("span").agg(F.count("*").alias("places"), F.min(place).alias("first"))
+    spans = mixed.groupBy("span", "span2").agg(F.count("*").alias("places"), F.min(place).alias("first"))
     if keep_first:
         state = F.when(place == F.col("first"), _ASKS).otherwise(_REPEATED)
     else:
         repeats = (F.col("places") > 1) | (F.col("state") == _SHOWN)
         state = F.when(~repeats, _ASKS).when(place == F.col("first"), _SHOWN).otherwise(_REPEATED)
-    compared = mixed.join(spans, "span").withColumn("state", state)
+    compared = mixed.join(spans, ["span", "span2"]).withColumn("state", state)
     columns = ["doc_id", "start", "count", "state"]
     return stored(settled.select(*columns).unionByName(compared.select(*columns)), "runs")
 
 
 def _with_runs(docs: DataFrame, runs: DataFrame, name: str) -> DataFrame:
     """Each document with its runs in a column of arrays, which its own length bounds."""
+    of = free_name(docs, f"{name}_of")
     fields = F.struct(*(column for column in runs.columns if column != "doc_id"))
-    listed = runs.groupBy(F.col("doc_id").alias(f"{name}_of")).agg(F.collect_list(fields).alias(name))
-    return docs.join(listed.hint("merge"), docs["doc_id"] == listed[f"{name}_of"], "left").drop(f"{name}_of")
+    listed = runs.groupBy(F.col("doc_id").alias(of)).agg(F.collect_list(fields).alias(name))
+    return docs.join(listed.hint("merge"), docs["doc_id"] == listed[of], "left").drop(of)
 
 
 def _listed(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -185,13 +196,13 @@ def _compared(
             fits = fields[0] + fields[1] + width - 1 <= units.sizes[row]  # false only if rows share an id
             row, (start, count, state) = row[fits], (x[fits] for x in fields)
             at = np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
-            names = units.names(at + np.repeat(first[row], count)).view(np.int64)
+            names, names2 = (units.names(at + np.repeat(first[row], count), family).view(np.int64) for family in (0, 1))
             doc_id = batch.column("doc_id").to_numpy()[np.repeat(row, count)]
             asks = np.repeat(state == _ASKS, count)
 
-            order = np.lexsort((at, doc_id, names))
-            names, doc_id, at, asks = (x[order] for x in (names, doc_id, at, asks))
-            leads = _new(names)
+            order = np.lexsort((at, doc_id, names2, names))
+            names, names2, doc_id, at, asks = (x[order] for x in (names, names2, doc_id, at, asks))
+            leads = _new(names, names2)
             # Of a name that this slice holds often, one row goes on under it. The others are
             # decided here; they get names of their own, so that no task gathers them.
             decided = ~leads
@@ -201,12 +212,12 @@ def _compared(
             on, done = np.flatnonzero(leads), np.flatnonzero(decided & asks)
             state = np.r_[np.where(asks & ~decided, _ASKS, _SHOWN)[on], np.full(len(done), _REPEATED)]
             both = np.r_[on, done]
-            columns = [np.r_[names[on], own[done]], doc_id[both], at[both].astype(np.int32), state.astype(np.int8)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["name", "doc_id", "start", "state"])
+            columns = [np.r_[names[on], own[done]], names2[both], doc_id[both], at[both].astype(np.int32), state.astype(np.int8)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["name", "name2", "doc_id", "start", "state"])
 
     listed = _with_runs(docs, runs.where(F.col("state") != _REPEATED), column)
-    named = listed.mapInArrow(name, "name long, doc_id long, start int, state byte")
-    alike = Window.partitionBy("name")
+    named = listed.mapInArrow(name, "name long, name2 long, doc_id long, start int, state byte")
+    alike = Window.partitionBy("name", "name2")
     place = F.struct("doc_id", "start")
     again = F.min(place).over(alike) != place if keep_first else F.count("*").over(alike) > 1
     proven = named.withColumn("again", again).where((F.col("state") == _REPEATED) | (F.col("state") == _ASKS) & F.col("again"))

@@ -41,12 +41,12 @@ class WordScan:
         self.sizes = np.array([len(own) for own in self.words], dtype=np.int64)
         every = chain.from_iterable(self.words)
         self.symbols = np.fromiter(map(xxhash.xxh64_intdigest, every), np.uint64, int(self.sizes.sum()))
-        self._names: np.ndarray | None = None
+        self._names: dict[int, np.ndarray] = {}
 
-    def names(self, starts: np.ndarray) -> np.ndarray:
-        if self._names is None:
-            self._names = window_names(self.symbols, self.length)
-        return self._names[starts]
+    def names(self, starts: np.ndarray, family: int = 0) -> np.ndarray:
+        if family not in self._names:
+            self._names[family] = window_names(self.symbols, self.length, family)
+        return self._names[family][starts]
 
     def anchors(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each window the least of the highest-level symbols that its own words determine."""

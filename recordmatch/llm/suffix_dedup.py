@@ -32,19 +32,20 @@ class ByteScan:
         name = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.uint64)
         for reach in (1, 2, 4):  # eight bytes fit a name as they are
             name = name[:-reach] | name[reach:] << np.uint64(8 * reach)
+        self.eights = name
         self.stems = pair_name(name[:-8], name[8:])
 
-    def prefix(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def prefix(self, starts: np.ndarray, length: int, family: int = 0) -> np.ndarray:
         """The names of the ``length`` bytes at each start, each from the pair of names at half of them."""
         if length == STEM:
-            return self.stems[starts]
+            return pair_name(self.eights[starts], self.eights[starts + 8], family) if family else self.stems[starts]
         half = STEM
         while 2 * half < length:
             half *= 2
-        return pair_name(self.prefix(starts, half), self.prefix(starts + (length - half), half))
+        return pair_name(self.prefix(starts, half, family), self.prefix(starts + (length - half), half, family), family)
 
-    def names(self, starts: np.ndarray) -> np.ndarray:
-        return self.prefix(starts, self.length)
+    def names(self, starts: np.ndarray, family: int = 0) -> np.ndarray:
+        return self.prefix(starts, self.length, family)
 
     def anchors(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first position of the least stem in each window's first half, named by the half after it."""

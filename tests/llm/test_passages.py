@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
+from recordmatch.llm.jobs import byte_string_removal
 from recordmatch.llm.substring_dedup import remove_repeated_passages
 from recordmatch.llm.suffix_dedup import remove_repeated_strings
 
@@ -29,8 +31,8 @@ def texts() -> dict[int, str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    rows = [(i, t, i % 5, "as it was") for i, t in texts.items()]
-    return spark.createDataFrame(rows, "doc_id long, text string, runs int, removal string").repartition(5)
+    rows = [(i, t, i % 5, "as it was", 1) for i, t in texts.items()]
+    return spark.createDataFrame(rows, "doc_id long, text string, runs int, removal string, runs_of int").repartition(5)
 
 
 def expected(units: dict[int, list], width: int, *, keep_first: bool) -> dict[int, list[bool]]:
@@ -75,6 +77,21 @@ def test_byte_strings(docs, texts, length):
         assert (bytes(row.text), row._removal.n_removed, row._removal.n_spans) == (left, own.count(False), spans)
 
 
+def test_job_on_stored_documents(spark, data_dir):
+    """Strings of 400 bytes over the whole document table."""
+    folder = f"{data_dir}/sf0.001"
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    seen = Counter(text[k : k + 400] for text in texts.values() for k in range(len(text) - 399))
+    for row in byte_string_removal(spark, folder).collect():
+        text, keep = texts[row.doc_id], bytearray(b"\1" * len(texts[row.doc_id]))
+        for k in range(len(text) - 399):
+            if seen[text[k : k + 400]] > 1:
+                keep[k : k + 400] = bytes(400)
+        spans = len([run for run in bytes(keep).split(b"\1") if run])
+        left = hashlib.sha256(bytes(b for b, stays in zip(text, keep, strict=True) if stays)).hexdigest()
+        assert tuple(row)[1:] == (len(text), keep.count(0), spans, left)
+
+
 def test_slices_do_not_change_the_result(docs, texts, monkeypatch):
     from recordmatch.llm import passages
 
