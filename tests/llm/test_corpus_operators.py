@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -204,3 +205,19 @@ def test_mixture_of_an_empty_table(docs):
     assert mixing.mix_sources(docs.limit(0), {"s1": 1.0}).count() == 0
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, {})
+
+
+def test_each_document_has_its_number_of_copies(spark):
+    """The number of copies against a Poisson table and the documents' hashes, worked out in Python."""
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "IF(id % 4 = 0, 'small', 'big') AS source")
+    got = Counter(r.doc_id for r in mixing.mix_sources(docs, {"big": 1.0, "small": 1.5}, seed=5).collect())
+    rates = {"small": 2_000 * 1.5 / 2.5 / 500, "big": 2_000 / 2.5 / 1_500}
+    seed = xxhash.xxh64_intdigest((5).to_bytes(4, "little"), seed=42)
+    for doc_id in range(2_000):
+        point = (xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seed=seed) >> 11) / 2**53
+        rate = rates["small" if doc_id % 4 == 0 else "big"]
+        copies, below = 0, math.exp(-rate)
+        while below <= point:
+            copies += 1
+            below += math.exp(-rate) * rate**copies / math.factorial(copies)
+        assert got[doc_id] == copies
