@@ -2,8 +2,8 @@
 
 Each module holds one operator over a table of documents (or web pages):
 
-* :mod:`substring_dedup` - repeated word passages, found by recompression
-* :mod:`suffix_dedup` - repeated byte strings, found by prefix doubling
+* :mod:`substring_dedup` - repeated word passages, compared where recompression points
+* :mod:`suffix_dedup` - repeated byte strings, compared by names of doubling length at sampled places
 * :mod:`token_files` - token ids in Arrow files with fixed-length sequences
 * :mod:`packing` - best-fit packing of documents into sequences
 * :mod:`search` - exact BM25 top-k with block-max pruning

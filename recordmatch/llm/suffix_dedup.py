@@ -1,4 +1,4 @@
-"""Removal of repeated byte strings by distributed prefix doubling.
+"""Removal of repeated byte strings by prefix doubling at sampled places.
 
 Prefix doubling ranks all suffixes of a text by their first 1, 2, 4, ... bytes,
 each rank from the pair of ranks at the last offset, until a suffix is unique
