@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmatch.operators.graph import connected_components
 from recordmatch.functions.text import match_text
-from recordmatch.operators.lsh import band_spec_for
+from recordmatch.operators.graph import connected_components
+from recordmatch.operators.linking import linking_pairs
+from recordmatch.operators.lsh import BandSpec, band_spec_for
 from recordmatch.operators.similarity import (
     TextGroups,
     expand_self_pairs,
@@ -37,6 +38,14 @@ def clusters_from_groups(groups: TextGroups, rep_pairs: DataFrame) -> DataFrame:
     return comps.select("id", F.col("component").alias("min_id"))
 
 
+def clusters_of(
+    records: DataFrame, id_col: str, cols: list[str], threshold: float = THRESHOLD, n: int = 2, spec: BandSpec | None = None
+) -> DataFrame:
+    """``(id, min_id)`` for every matched record, from no more matches than the clusters need."""
+    groups = text_groups(records, id_col, match_text(cols), n)
+    return clusters_from_groups(groups, linking_pairs(groups, threshold, spec))
+
+
 def with_cluster_size(clusters: DataFrame, key: str = "min_id") -> DataFrame:
     """Add ``size``; aggregate-then-join so one huge cluster is pre-combined
     map-side instead of landing whole in one window task."""
@@ -71,8 +80,8 @@ def contact_pairs(spark: SparkSession, folder: str, *, symmetric: bool = True, m
 
 def contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """``(client_id, min_id)`` for every matched contact."""
-    groups, rep_pairs = contact_matches(spark, folder)
-    return clusters_from_groups(groups, rep_pairs).withColumnRenamed("id", "client_id")
+    records = unique_contacts(spark, folder, ["client_id", *CONTACT_FIELDS])
+    return clusters_of(records, "client_id", list(CONTACT_FIELDS)).withColumnRenamed("id", "client_id")
 
 
 def duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +153,12 @@ def table_matches(spark: SparkSession, folder: str, table: str) -> tuple[TextGro
     return self_match(records, threshold=THRESHOLD, **settings)
 
 
+def table_clusters(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """``(id, min_id)`` for every matched record of one of these tables."""
+    settings = MATCHED_TABLES[table]
+    return clusters_of(read_table(spark, folder, table).dropDuplicates([settings["id_col"]]), **settings)
+
+
 def part_catalog_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate parts by name, brand and type; one row per unordered pair."""
     groups, rep_pairs = table_matches(spark, folder, "part")
@@ -152,8 +167,7 @@ def part_catalog_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def part_catalog_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate parts with their representative (smallest) key."""
-    groups, rep_pairs = table_matches(spark, folder, "part")
-    clusters = with_cluster_size(clusters_from_groups(groups, rep_pairs))
+    clusters = with_cluster_size(table_clusters(spark, folder, "part"))
     return clusters.select(F.col("id").alias("p_partkey"), "min_id", F.col("size").cast("bigint"))
 
 
@@ -186,8 +200,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents; ``keep`` marks the one to retain."""
-    groups, rep_pairs = table_matches(spark, folder, "documents")
-    clusters = with_cluster_size(clusters_from_groups(groups, rep_pairs))
+    clusters = with_cluster_size(table_clusters(spark, folder, "documents"))
     return clusters.select(
         F.col("id").alias("doc_id"),
         "min_id",
