@@ -103,12 +103,14 @@ STORE_SCHEMA = (
 
 
 def load_batches_exactly_once(
-    spark: SparkSession, folder: str, store: str, files_per_commit: int = 64, stop_after: int | None = None
+    spark: SparkSession, folder: str, store: str, files_per_commit: int | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Append delivery files to the contact store at ``store``, each once.
 
-    Files are taken in ``closed_at`` order (ties by batch_id) in commits of
-    at most ``files_per_commit``. A commit writes its rows to a new folder of
+    All files not loaded yet go in with one commit, which reads the contacts
+    and the store once. ``files_per_commit`` takes them in several, in
+    ``closed_at`` order (ties by batch_id), so that a stop loses less work;
+    the store ends up the same. A commit writes its rows to a new folder of
     its own, then appends its batch ids and that folder to the ledger; the
     store is exactly the folders the ledger lists. A stop before the ledger
     append leaves an unlisted folder that nothing reads, and the restart
@@ -125,16 +127,15 @@ def load_batches_exactly_once(
     while stop_after is None or commits < stop_after:
         ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
         pending = batches.join(ledger.select("batch_id"), "batch_id", "left_anti")
-        # At most files_per_commit ids: a bounded list for the driver.
-        ids = [r["batch_id"] for r in pending.orderBy("closed_at", "batch_id").limit(files_per_commit).collect()]
-        if not ids:
+        if files_per_commit:
+            pending = pending.orderBy("closed_at", "batch_id").limit(files_per_commit)
+        taken = materialize(pending)  # what is loaded and what the ledger lists must be the same files
+        if taken.isEmpty():
             break
         commit_id = (ledger.agg(F.max("commit_id")).first()[0] or 0) + 1
-        order = batches.where(F.col("batch_id").isin(ids))
         stored = _read_store(spark, ledger)
         new = (
-            rows.where(F.col("batch_id").isin(ids))
-            .join(order, "batch_id")
+            rows.join(taken, "batch_id")
             .join(stored.select("client_id"), "client_id", "left_anti")
             .groupBy("client_id")
             .agg(
@@ -146,9 +147,8 @@ def load_batches_exactly_once(
         )
         path = os.path.join(store, "data", f"commit-{commit_id:09d}-{uuid.uuid4().hex}")
         new.write.parquet(path)
-        spark.createDataFrame([(commit_id, b, path) for b in ids], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            ledger_path
-        )
+        listed = taken.select(F.lit(commit_id).cast("bigint").alias("commit_id"), "batch_id", F.lit(path).alias("path"))
+        listed.coalesce(1).write.mode("append").parquet(ledger_path)
         commits += 1
     return _read_store(spark, _read_or_empty(spark, ledger_path, LEDGER_SCHEMA))
 

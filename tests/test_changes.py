@@ -128,6 +128,6 @@ def test_batch_load_survives_stops(spark, data_dir, scratch):
     load_batches_exactly_once(spark, folder, store, files_per_commit=10, stop_after=1)
     load_batches_exactly_once(spark, folder, store, files_per_commit=10, stop_after=2)
     resumed = load_batches_exactly_once(spark, folder, store, files_per_commit=10)
-    straight = load_batches_exactly_once(spark, folder, os.path.join(scratch, "straight"), files_per_commit=1000)
+    straight = load_batches_exactly_once(spark, folder, os.path.join(scratch, "straight"))
     assert resumed.count() == resumed.select("client_id").distinct().count()
     assert resumed.exceptAll(straight).count() == 0 and straight.exceptAll(resumed).count() == 0
