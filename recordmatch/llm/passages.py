@@ -16,9 +16,9 @@ take many times the corpus, so three steps narrow the search, each exact:
 Names are hashes of content, equal for equal content in any task, so no
 dictionary of names is built or sent. What decides that text is removed, a span
 or a single window, is compared by two names of 64 bits each, built from the
-start by different mixing. A task settles what repeats within a
-slice of its texts, so that of a passage in very many documents each slice
-sends a row or two under the common name.
+start by different mixing. A task first settles what repeats within
+half a million of its rows, so that of a passage in very many documents it
+sends a row or two under the common name for each 10 to 20 MB of text.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ _MIXING = (
 )
 #: Text scanned at once; what lies side by side fits the processor's caches.
 SLICE = 1 << 20
+#: Groups or windows that a task settles among themselves at once, about 25 MB.
+SETTLED = 500_000
 
 _GROUPS = ["core", "span", "span2", "doc_id", "start", "count", "state", "unlike"]
 #: What is known of a run of windows: it repeats; its windows are to be compared; it repeats, and
@@ -115,26 +117,60 @@ def _new(*sorted_columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _pooled(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The parts' columns put together, ``SETTLED`` rows or somewhat more at a time."""
+    pool: list[tuple[np.ndarray, ...]] = []
+    rows = 0
+    for part in parts:
+        pool.append(part)
+        rows += len(part[0])
+        if rows >= SETTLED:
+            yield tuple(map(np.concatenate, zip(*pool, strict=True)))
+            pool, rows = [], 0
+    if rows:
+        yield tuple(map(np.concatenate, zip(*pool, strict=True)))
+
+
+def _batches(columns: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns as record batches of a moderate size."""
+    return iter(pa.table([pa.array(x) for x in columns], names).to_batches(max_chunksize=1 << 16))
+
+
+def _sorted(columns: tuple[np.ndarray, ...], keys: int, *, once: bool) -> list[np.ndarray]:
+    """The columns in order of the first ``keys``; with ``once``, rows that agree in these are one.
+
+    Repeated rows of a table bring the same places. They must not pass for
+    earlier occurrences of one another.
+    """
+    order = np.lexsort(columns[:keys][::-1])
+    columns = [x[order] for x in columns]
+    if not once:
+        return columns
+    new = _new(*columns[:keys])
+    return columns if new.all() else [x[new] for x in columns]
+
+
 def _runs(docs: DataFrame, scan: Callable[[list[bytes]], Scan], width: int, *, keep_first: bool) -> DataFrame:
     """``(doc_id, start, count, state)``: the groups that repeat, and those to compare."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in small_batches(batches, SLICE):
             core, span, span2, text, start, count = _groups(scan(utf8(batch.column("text"))), width)
-            doc_id = batch.column("doc_id").to_numpy()[text]
-            order = np.lexsort((start, doc_id, span2, span, core))
-            core, span, span2, doc_id, start, count = (x[order] for x in (core, span, span2, doc_id, start, count))
-            # What this slice settles: groups that repeat one before them, and cores with unlike spans.
+            yield core, span, span2, batch.column("doc_id").to_numpy()[text], start.astype(np.int32), count.astype(np.int32)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _pooled(groups_of(batches)):
+            core, span, span2, doc_id, start, count = _sorted(pool, 5, once=keep_first)
+            # What these rows settle: groups that repeat one before them, and cores with unlike spans.
             leads, new_core = _new(core, span, span2), _new(core)
             several = leads & ~np.r_[leads[1:], True][: len(leads)]
             state = np.where(leads, np.where(several & (not keep_first), _SHOWN, _ASKS), _REPEATED)
             nth = np.cumsum(leads) - np.maximum.accumulate(np.where(new_core, np.cumsum(leads), 0))
             spans = np.bincount(np.cumsum(new_core) - 1, weights=leads, minlength=1)[np.cumsum(new_core) - 1]
-            # Two rows tell other slices that a core is there and has unlike spans.
+            # Two rows tell other tasks that a core is there and has unlike spans.
             key = np.where(leads & (nth < 2), core, _own_key(doc_id, start))
-            columns = [key, span, span2, doc_id, start.astype(np.int32), count.astype(np.int32)]
-            columns += [state.astype(np.int8), spans > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], _GROUPS)
+            columns = [key, span, span2, doc_id, start, count, state.astype(np.int8), spans > 1]
+            yield from _batches(columns, _GROUPS)
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     kinds = "core long, span long, span2 long, doc_id long, start int, count int, state byte, unlike boolean"
@@ -184,7 +220,7 @@ def _compared(
 ) -> DataFrame:
     """``(doc_id, start, count)`` for each compared window that proves repeated."""
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in small_batches(batches, SLICE):
             row, fields = _listed(batch.column(column))
             if not len(row):
@@ -199,11 +235,13 @@ def _compared(
             names, names2 = (units.names(at + np.repeat(first[row], count), family).view(np.int64) for family in (0, 1))
             doc_id = batch.column("doc_id").to_numpy()[np.repeat(row, count)]
             asks = np.repeat(state == _ASKS, count)
+            yield names, names2, doc_id, at.astype(np.int32), asks
 
-            order = np.lexsort((at, doc_id, names2, names))
-            names, names2, doc_id, at, asks = (x[order] for x in (names, names2, doc_id, at, asks))
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _pooled(windows_of(batches)):
+            names, names2, doc_id, at, asks = _sorted(pool, 4, once=keep_first)
             leads = _new(names, names2)
-            # Of a name that this slice holds often, one row goes on under it. The others are
+            # Of a name that these rows hold often, one row goes on under it. The others are
             # decided here; they get names of their own, so that no task gathers them.
             decided = ~leads
             if not keep_first:
@@ -212,8 +250,8 @@ def _compared(
             on, done = np.flatnonzero(leads), np.flatnonzero(decided & asks)
             state = np.r_[np.where(asks & ~decided, _ASKS, _SHOWN)[on], np.full(len(done), _REPEATED)]
             both = np.r_[on, done]
-            columns = [np.r_[names[on], own[done]], names2[both], doc_id[both], at[both].astype(np.int32), state.astype(np.int8)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["name", "name2", "doc_id", "start", "state"])
+            columns = [np.r_[names[on], own[done]], names2[both], doc_id[both], at[both], state.astype(np.int8)]
+            yield from _batches(columns, ["name", "name2", "doc_id", "start", "state"])
 
     listed = _with_runs(docs, runs.where(F.col("state") != _REPEATED), column)
     named = listed.mapInArrow(name, "name long, name2 long, doc_id long, start int, state byte")

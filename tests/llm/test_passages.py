@@ -98,6 +98,17 @@ def test_slices_do_not_change_the_result(docs, texts, monkeypatch):
     whole = {r.doc_id: r.text for r in remove_repeated_passages(docs, length=8).collect()}
     monkeypatch.setattr(passages, "SLICE", 300)
     assert {r.doc_id: r.text for r in remove_repeated_passages(docs, length=8).collect()} == whole
+    monkeypatch.setattr(passages, "SETTLED", 200)
+    assert {r.doc_id: r.text for r in remove_repeated_passages(docs, length=8).collect()} == whole
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_repeated_rows_are_one_place(spark, partitions):
+    # Made-up rows; document 1 is there twice and must not count as a copy of itself.
+    rows = [(1, "a b c d e f x y z u v")] * 2 + [(2, "q r a b c d e f g h i"), (0, "b c d e f k k k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    left = sorted((r.doc_id, r.text) for r in remove_repeated_passages(docs, length=4).collect())
+    assert left == [(0, "b c d e f k k k"), (1, "a x y z u v"), (1, "a x y z u v"), (2, "q r g h i")]
 
 
 def test_empty_table_and_missing_ids(docs, spark):
