@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordmatch.functions.text import match_text
-from recordmatch.operators import similarity
-from recordmatch.operators.lsh import BandSpec, band_key_lists, sketches_may_match
+from recordmatch.operators import linking, similarity
+from recordmatch.operators.lsh import BandSpec, band_key_lists, band_spec_for, sketches_may_match
 
 
 @pytest.fixture()
@@ -33,6 +33,14 @@ def test_band_keys_are_not_broadcast(records):
         assert "BroadcastHashJoin" not in _joins(df)
 
 
+def test_clustering_does_not_broadcast_band_keys(records):
+    groups = similarity.text_groups(records, "id", match_text(["text"]))
+    keys = similarity.written_band_keys(groups.reps, band_spec_for(0.1), 1).withColumn("cluster", F.col("gid"))
+    pairs = linking._pairs(keys, keys, linking.BUCKET, 0.1, F.col("a.gid") < F.col("b.gid"))
+    assert "SortMergeJoin" in _joins(pairs)
+    assert pairs.count() >= 20
+
+
 def test_sketches_spare_texts_that_only_share_a_placeholder(records):
     groups = similarity.text_groups(records, "id", match_text(["text"]))
     loose = BandSpec(bands=40, rows=2)
