@@ -6,7 +6,10 @@ import math
 import random
 from collections import Counter
 
-from recordmatch.llm.search import terms, top_documents
+import numpy as np
+import xxhash
+
+from recordmatch.llm.search import Shard, terms, top_documents
 
 
 def best(texts: dict[int, str | None], query: str | None, k: int) -> list[tuple[int, float]]:
@@ -46,3 +49,17 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert top_documents(docs.limit(0), docs).count() == 0
     assert top_documents(docs, docs.limit(0)).count() == 0
+
+
+def test_later_shards_score_only_what_can_still_win():
+    def asked(text):
+        own = np.array(sorted({xxhash.xxh64_intdigest(t) for t in terms(text)}), dtype=np.uint64)
+        return own, np.ones(len(own))
+
+    good = Shard(np.arange(40), ["red green blue"] * 40, 3.0, 1.2, 0.75)
+    poor = Shard(np.arange(40, 80), ["red black white"] * 39 + ["red green blue"], 3.0, 1.2, 0.75)
+    queries, floors = [asked("red green blue"), asked("white"), asked("none of them")], np.zeros(3)
+    first, second = good.search(queries, 5, floors), poor.search(queries, 5, floors)
+    assert [ids.tolist() for ids, _ in first] == [[0, 1, 2, 3, 4], [], []]
+    assert [ids.tolist() for ids, _ in second] == [[79], [40, 41, 42, 43, 44], []]
+    assert floors[0] == first[0][1][-1] and floors[2] == 0
