@@ -6,6 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from recordmatch.operators.similarity import self_match
 from recordmatch.plans import changes, matching
 from recordmatch.plans.changes import load_batches_exactly_once, merge_changes
 from recordmatch.sources.tables import read_table
@@ -117,7 +118,7 @@ def test_incremental_clusters_equal_full_recomputation(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     refreshed = changes.incremental_cluster_update(spark, folder).select("client_id", "min_id")
     merged = changes.merged_contacts(spark, folder).select("client_id", "client_name", "address", "email", "phone_number")
-    groups, rep_pairs = changes.self_match(merged, "client_id", changes.TEXT_FIELDS, 0.1)
+    groups, rep_pairs = self_match(merged, "client_id", changes.TEXT_FIELDS, 0.1)
     full = matching.clusters_from_groups(groups, rep_pairs).select(F.col("id").alias("client_id"), "min_id")
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
 

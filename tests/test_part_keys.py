@@ -7,8 +7,8 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from recordmatch.operators.lsh import PartSpec, band_spec_for, search_spec_for
-from recordmatch.operators.similarity import candidate_pairs, text_groups
+from recordmatch.operators.lsh import PartSpec, band_key_lists, band_spec_for, search_spec_for
+from recordmatch.operators.similarity import candidate_pairs, shingled, text_groups
 
 
 def _sets(spark, sets):
@@ -46,3 +46,9 @@ def test_numbered_names_rarely_meet(spark):
 def test_wide_distances_keep_minhash_bands():
     assert search_spec_for(0.1) == PartSpec(0.1, band_spec_for(0.1))
     assert search_spec_for(0.5) == band_spec_for(0.5)
+
+
+def test_each_set_is_built_once(spark):
+    texts = spark.createDataFrame([(1, "some text")], "gid bigint, text string")
+    keys = band_key_lists(shingled(texts, 2), "gid", "shingles", search_spec_for(0.1), carry=("n_shingles",))
+    assert keys._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
