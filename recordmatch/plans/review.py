@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmatch.functions.text import match_text
+from recordmatch.functions.text import match_text, shingles
+from recordmatch.operators.blocks import join_by_blocks
 from recordmatch.operators.graph import connected_components
 from recordmatch.operators.pair_counts import count_pairs, count_pairs_by
-from recordmatch.operators.similarity import expand_self_pairs, group_edges, jaccard_distance, mirror
+from recordmatch.operators.similarity import expand_self_pairs, group_edges, jaccard_distance, materialize, mirror
 from recordmatch.plans.matching import (
     clusters_from_groups,
     contact_clusters,
@@ -177,11 +178,12 @@ def cluster_spread(spark: SparkSession, folder: str) -> DataFrame:
     sizes = clusters.groupBy("min_id").agg(F.count(F.lit(1)).alias("size"))
     member_gid = clusters.join(groups.members.select(F.col("id").alias("client_id"), "gid"), "client_id")
     texts = member_gid.select("min_id", "gid").distinct()
-    reps = groups.reps.select("gid", "shingles")
-    x = texts.join(reps, "gid").select("min_id", F.col("gid").alias("gx"), F.col("shingles").alias("sx"))
-    y = x.select("min_id", F.col("gx").alias("gy"), F.col("sx").alias("sy"))
+    several = texts.groupBy("min_id").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    compared = materialize(texts.join(several, "min_id").join(groups.texts, "gid"))
+    x = compared.select("min_id", "texts", F.col("gid").alias("gx"), shingles("text", groups.n).alias("sx"))
+    y = x.withColumnsRenamed({"gx": "gy", "sx": "sy"})
     far = (
-        x.join(y, "min_id")
+        join_by_blocks(x, y, "min_id", "texts", "gy")
         .where(F.col("gx") < F.col("gy"))
         .groupBy("min_id")
         .agg(F.max(jaccard_distance("sx", "sy")).alias("max_text"))

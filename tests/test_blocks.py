@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from recordmatch.operators.similarity import duplicate_pairs
 from recordmatch.plans.evaluation import true_pair_distances
+from recordmatch.plans.review import cluster_spread
 
 
 def _largest_share(pairs):
@@ -46,3 +47,10 @@ def test_true_pairs_of_one_person_are_spread(spark, tmp_path):
     row = pairs.where("id_a = 1 AND id_b = 2").first()
     assert (row.text_distance, row.matched, row.max_modifications) == (0.0, True, 2)
     assert pairs.where("id_a >= id_b").isEmpty()
+
+
+def test_spread_of_a_cluster_of_many_texts(spark, tmp_path):
+    _contacts(spark, tmp_path, 900)
+    farthest = true_pair_distances(spark, str(tmp_path)).agg(F.max("text_distance")).first()[0]
+    row = cluster_spread(spark, str(tmp_path)).first()
+    assert (row.size, row.max_distance, row.all_pairs) == (900, farthest, 900 * 899 // 2)
